@@ -27,7 +27,8 @@ def build_session(master: str | None = None, app_name: str = "paylake",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+                 **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
