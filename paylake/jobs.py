@@ -265,3 +265,27 @@ def lake_profile_calendar(spark, data_dir):
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# Synthesis ----------------------------------------------------------------------------
+
+def synthesize_customers(spark, data_dir, n: int | None = None, seed: int = 42):
+    """As many stand-in customers as the customer file holds (or ``n``)."""
+    from paylake.operators import synth
+
+    existing = _customers(spark, data_dir)
+    n = existing.count() if n is None else n
+    return synth.synthesize_customers(spark, n, seed, DEFAULT_AS_OF, existing)
+
+
+def synthesize_payments(spark, data_dir, n: int | None = None, seed: int = 42):
+    """Ten stand-in payments per customer of the customer file (or ``n``)."""
+    from paylake.operators import synth
+
+    ensure_checkpoint_dir(spark)
+    customers = _customers(spark, data_dir)
+    n = 10 * customers.count() if n is None else n
+    return synth.synthesize_payments(spark, customers, n, seed, DEFAULT_AS_OF)
+
+
+__all__ = [name for name in dir() if not name.startswith("_")]
