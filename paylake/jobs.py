@@ -231,10 +231,8 @@ def enriched_contract(spark, data_dir):
 
 def quarantine_payment_events(spark, data_dir):
     out = new_work_dir(spark, "quarantine")
-    good, bad = ev.split_payment_events(load_table(spark, data_dir, "payment_events"))
-    good.write.mode("append").parquet(os.path.join(out, "bronze"))
-    bad.write.mode("append").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "quarantine"))
+    _, quarantine = ev.write_routed_payment_events(load_table(spark, data_dir, "payment_events"), out)
+    return ev.read_quarantine(spark, quarantine)
 
 
 def upsert_customers(spark, data_dir):
@@ -242,7 +240,7 @@ def upsert_customers(spark, data_dir):
     out = new_work_dir(spark, "customer-table")
     store.write_table(_customers(spark, data_dir), out, "customers")
     events = load_table(spark, data_dir, "customer_events")
-    parsed = events.select("timestamp", "partition", "offset", *ev.customer_fields(ev.value_text("value")))
+    parsed = ev.parse_customer_events(events, keep=["timestamp", "partition", "offset"])
     return batch.upsert_customers(spark, out, parsed)
 
 

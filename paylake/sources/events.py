@@ -48,52 +48,89 @@ def _is_json_number(v: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
-def _timestamp_field(obj: Column, name: str) -> Column:
-    v = _field(obj, name)
+_OBJ = "_obj"
+
+
+def _with_object(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """Stage 1: the parsed JSON object of each message (NULL when not an object)."""
+    return df.select(*keep, text.alias("_text")).select(*keep, "_text", _as_object(F.col("_text")).alias(_OBJ))
+
+
+def _with_field_variants(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """Stage 2: each field's JSON value, extracted once (later stages reuse it).
+
+    Staging keeps Catalyst from inlining the extraction into every expression that
+    reads the field, so each message is parsed once and each field looked up once.
+    """
+    return df.select(*keep, *[_field(F.col(_OBJ), n).alias(f"_v_{n}") for n in names])
+
+
+def _typed_timestamp(v: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     ok = _is_json_string(v) & text.rlike(TIMESTAMP_TEXT_PATTERN)
     return F.when(ok, text.try_cast("timestamp_ntz"))
 
 
-def _amount_field(obj: Column, name: str = "amount") -> Column:
-    v = _field(obj, name)
+def _typed_amount(v: Column) -> Column:
     return nan_to_null(F.when(_is_json_number(v), F.try_variant_get(v, "$", "double")))
 
 
+def _typed(name: str, timestamps: tuple[str, ...]) -> Column:
+    v = F.col(f"_v_{name}")
+    if name in timestamps:
+        c = _typed_timestamp(v)
+    elif name == "amount":
+        c = _typed_amount(v)
+    else:
+        c = F.try_variant_get(v, "$", "string")
+    return c.alias(name)
+
+
+def _parse(df: DataFrame, text: Column, names: list[str], timestamps: tuple[str, ...],
+           keep: list[str] | None = None) -> DataFrame:
+    keep = keep or []
+    staged = _with_field_variants(_with_object(df, text, keep), names, keep)
+    return staged.select(*keep, *[_typed(n, timestamps) for n in names])
+
+
 def payment_fields(text: Column) -> list[Column]:
-    """The nine typed payment columns from message text."""
+    """The nine typed payment columns from message text (as one projection)."""
     obj = _as_object(text)
-    cols = []
+    out = []
     for name in PAYMENT_COLUMNS:
+        v = _field(obj, name)
         if name in PAYMENT_TIMESTAMPS:
-            c = _timestamp_field(obj, name)
+            c = _typed_timestamp(v)
         elif name == "amount":
-            c = _amount_field(obj, name)
+            c = _typed_amount(v)
         else:
-            c = _text_field(obj, name)
-        cols.append(c.alias(name))
-    return cols
+            c = F.try_variant_get(v, "$", "string")
+        out.append(c.alias(name))
+    return out
 
 
 def customer_fields(text: Column) -> list[Column]:
-    """The four typed customer columns from message text."""
+    """The four typed customer columns from message text (as one projection)."""
     obj = _as_object(text)
     return [
         _text_field(obj, "customer_id").alias("customer_id"),
         _text_field(obj, "name").alias("name"),
         _text_field(obj, "email").alias("email"),
-        _timestamp_field(obj, "created_at").alias("created_at"),
+        _typed_timestamp(_field(obj, "created_at")).alias("created_at"),
     ]
 
 
-def parse_payment_events(events: DataFrame) -> DataFrame:
-    """One typed payment row per message; unreadable messages give all-NULL rows."""
-    return events.select(*payment_fields(value_text("value")))
+def parse_payment_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed payment row per message; unreadable messages give all-NULL rows.
+
+    ``keep`` names message columns (e.g. offset) to carry along in front.
+    """
+    return _parse(events, value_text("value"), PAYMENT_COLUMNS, PAYMENT_TIMESTAMPS, keep)
 
 
-def parse_customer_events(events: DataFrame) -> DataFrame:
+def parse_customer_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed customer row per message; unreadable messages give all-NULL rows."""
-    return events.select(*customer_fields(value_text("value")))
+    return _parse(events, value_text("value"), CUSTOMER_COLUMNS, ("created_at",), keep)
 
 
 def read_event_text(events: DataFrame) -> DataFrame:
@@ -101,35 +138,61 @@ def read_event_text(events: DataFrame) -> DataFrame:
     return events.select("topic", "partition", "offset", "timestamp", value_text("value").alias("value"))
 
 
-def rejection_reason(text: Column) -> Column:
-    """Why a payment message cannot go to bronze as it is, or NULL when it can.
+def _reason(timestamps: tuple[str, ...]) -> Column:
+    """Why a staged payment message cannot go to bronze as it is, or NULL when it can.
 
     ``unreadable``: NULL, empty, not JSON, or JSON but not an object. ``bad_field``: an
     object whose present, non-null amount is not a number, or whose present, non-null
     timestamp is not text of the accepted form.
     """
-    obj = _as_object(text)
-    bad = F.lit(False)
-    amount = _field(obj, "amount")
-    bad = bad | (amount.isNotNull() & ~F.is_variant_null(amount) & ~_is_json_number(amount))
-    for name in PAYMENT_TIMESTAMPS:
-        v = _field(obj, name)
-        present = v.isNotNull() & ~F.is_variant_null(v)
-        bad = bad | (present & _timestamp_field(obj, name).isNull())
-    return F.when(obj.isNull(), F.lit("unreadable")).when(bad, F.lit("bad_field"))
+    def present(v):
+        return v.isNotNull() & ~F.is_variant_null(v)
+
+    amount = F.col("_v_amount")
+    bad = present(amount) & ~_is_json_number(amount)
+    for name in timestamps:
+        v = F.col(f"_v_{name}")
+        bad = bad | (present(v) & _typed_timestamp(v).isNull())
+    return F.when(F.col(_OBJ).isNull(), F.lit("unreadable")).when(bad, F.lit("bad_field"))
+
 
+def route_payment_events(events: DataFrame) -> DataFrame:
+    """Every message with its destination: ``bronze`` (parsed fields) or ``quarantine``.
 
-def split_payment_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good parsed rows, quarantined messages with their text and reason).
+    One projection computes the reason and the parsed fields together, so each message
+    is parsed once; writing the result partitioned by ``dest`` puts each message in
+    exactly one place in a single pass. (Filtering on the reason instead would let the
+    optimizer push the filter below the staged parse and repeat it per row.)
 
-    Both sides derive from the same projection; every message lands in exactly one.
+    Columns: dest, topic, partition, offset, the nine payment fields (NULL for
+    quarantined messages), value (message text, NULL for bronze rows) and reason.
     """
-    checked = events.select(
-        "topic", "partition", "offset", value_text("value").alias("value")
-    ).withColumn("reason", rejection_reason(F.col("value")))
-    good = checked.where(F.col("reason").isNull()).select(*payment_fields(F.col("value")))
-    bad = checked.where(F.col("reason").isNotNull())
-    return good, bad
+    keep = ["topic", "partition", "offset"]
+    staged = _with_field_variants(_with_object(events, value_text("value"), keep), PAYMENT_COLUMNS,
+                                  keep + ["_text", _OBJ])
+    checked = staged.withColumn("reason", _reason(PAYMENT_TIMESTAMPS))
+    good = F.col("reason").isNull()
+    return checked.select(
+        F.when(good, F.lit("bronze")).otherwise(F.lit("quarantine")).alias("dest"),
+        *keep,
+        *[F.when(good, _typed(n, PAYMENT_TIMESTAMPS)).alias(n) for n in PAYMENT_COLUMNS],
+        F.when(~good, F.col("_text")).alias("value"),
+        "reason",
+    )
+
+
+def write_routed_payment_events(events: DataFrame, root: str, mode: str = "append") -> tuple[str, str]:
+    """Write good messages to ``<root>/dest=bronze`` and bad ones to ``<root>/dest=quarantine``."""
+    route_payment_events(events).write.mode(mode).partitionBy("dest").parquet(root)
+    return f"{root}/dest=bronze", f"{root}/dest=quarantine"
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("topic", "partition", "offset", "value", "reason")
+
+
+def read_routed_bronze(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*PAYMENT_COLUMNS)
 
 
 def encode_payment_events(payments: DataFrame, topic: str = PAYMENT_TOPIC) -> DataFrame:
@@ -160,5 +223,5 @@ def customers_from_json_arrays(documents: DataFrame, body: str = "body") -> Data
         _text_field(F.col("obj"), "customer_id").alias("customer_id"),
         _text_field(F.col("obj"), "name").alias("name"),
         _text_field(F.col("obj"), "email").alias("email"),
-        _timestamp_field(F.col("obj"), "created_at").alias("created_at"),
+        _typed_timestamp(_field(F.col("obj"), "created_at")).alias("created_at"),
     ).select(*CUSTOMER_COLUMNS)
