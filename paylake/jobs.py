@@ -11,12 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paylake.functions.rules import DEFAULT_AS_OF
-from paylake.functions.schemas import CUSTOMER_COLUMNS, ENRICHED_CONTRACT_SCHEMA
+from paylake.functions.schemas import CUSTOMER_COLUMNS
 from paylake.operators import cashflow, churn, enrich, grace, metrics, profiles, quality, reports
-from paylake.operators.customers import merge_customers
 from paylake.plans import batch
 from paylake.session import ensure_checkpoint_dir, new_work_dir
 from paylake.sources import events as ev
@@ -143,6 +141,14 @@ def most_delayed_payments(spark, data_dir):
                                          _customers(spark, data_dir))
 
 
+def receivables_aging(spark, data_dir):
+    return reports.receivables_aging(_payments(spark, data_dir), DEFAULT_AS_OF)
+
+
+def latest_payment_versions(spark, data_dir):
+    return quality.latest_payment_versions(_payments(spark, data_dir))
+
+
 def customer_overview(spark, data_dir):
     return reports.customer_overview(_payments(spark, data_dir), _customers(spark, data_dir), DEFAULT_AS_OF)
 
@@ -212,7 +218,7 @@ def read_customers_json(spark, data_dir):
 
 def publish_events(spark, data_dir):
     out = new_work_dir(spark, "payment-topic")
-    ev.encode_payment_events(_payments(spark, data_dir)).write.mode("overwrite").parquet(out)
+    ev.send_payment_events(_payments(spark, data_dir), path=out)
     return spark.read.parquet(out).select("topic", "value")
 
 
@@ -225,8 +231,7 @@ def parse_customer_events(spark, data_dir):
 
 
 def enriched_contract(spark, data_dir):
-    enriched = grace.enrich_calendar(_bronze(spark, data_dir))
-    return enriched.select(*[F.col(f.name).cast(f.dataType) for f in ENRICHED_CONTRACT_SCHEMA.fields])
+    return grace.to_enriched_contract(grace.enrich_calendar(_bronze(spark, data_dir)))
 
 
 def quarantine_payment_events(spark, data_dir):

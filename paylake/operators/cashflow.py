@@ -47,3 +47,10 @@ def rolling_cashflow_calendar(payments: DataFrame, rows: int = ROLLING_ROWS,
     return daily.withColumn(
         "rolling_7d_avg", _rolling_mean("total_paid_usd", F.col("payment_day").asc_nulls_first(), rows)
     )
+
+
+def rolling_cashflow(payments: DataFrame, rules: str = "elapsed", rows: int = ROLLING_ROWS) -> DataFrame:
+    """Daily cash flow with its moving mean under either rule set."""
+    if rules == "elapsed":
+        return rolling_cashflow_elapsed(payments, rows)
+    return rolling_cashflow_calendar(payments, rows)

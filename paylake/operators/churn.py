@@ -36,3 +36,8 @@ def churn_calendar(payments: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
         days.alias("days_since_last_payment"),
         F.when(days > threshold_days, 1).otherwise(0).alias("is_churn_risk"),
     )
+
+
+def churn(payments: DataFrame, rules: str = "elapsed", as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Churn flags under either rule set."""
+    return churn_elapsed(payments, as_of) if rules == "elapsed" else churn_calendar(payments, as_of)

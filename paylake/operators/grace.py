@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.schemas import ENRICHED_CALENDAR_COLUMNS, PAYMENT_COLUMNS
+from paylake.functions.schemas import ENRICHED_CALENDAR_COLUMNS, ENRICHED_CONTRACT_SCHEMA, PAYMENT_COLUMNS
 from paylake.operators.enrich import enrich
 from paylake.operators.metrics import customer_metrics
 
@@ -73,3 +73,15 @@ def grace_calendar(payments: DataFrame) -> DataFrame:
         "payment_id", "customer_id", "due_date", "paid_at", "avg_delay", "custom_due_date",
         "is_late_post_grace",
     )
+
+
+def to_enriched_contract(enriched_calendar: DataFrame) -> DataFrame:
+    """Narrow calendar-enriched payments to the declared 14-column silver record."""
+    return enriched_calendar.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENRICHED_CONTRACT_SCHEMA.fields]
+    )
+
+
+def grace(payments: DataFrame, rules: str = "elapsed") -> DataFrame:
+    """Grace-period enrichment under either rule set."""
+    return grace_elapsed(payments) if rules == "elapsed" else enrich_calendar(payments)

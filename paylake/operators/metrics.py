@@ -47,6 +47,11 @@ def customer_metrics(enriched: DataFrame, rules: str = "elapsed") -> DataFrame:
     return with_late_ratio(agg).select("customer_id", *METRIC_COLUMNS)
 
 
+def metrics_for(payments: DataFrame, rules: str = "elapsed") -> DataFrame:
+    """Per-customer metrics of raw payments under either rule set."""
+    return customer_metrics(enrich(payments, rules), rules)
+
+
 def customer_metrics_elapsed(payments: DataFrame) -> DataFrame:
     return customer_metrics(enrich(payments, "elapsed"), "elapsed")
 

@@ -60,3 +60,8 @@ def top_channel(payments: DataFrame) -> DataFrame:
         F.col("best.channel").alias("channel"),
         F.coalesce(-F.col("best.neg_n"), F.lit(0).cast("long")).alias("count"),
     )
+
+
+def profile(payments: DataFrame, rules: str = "elapsed") -> DataFrame:
+    """Habit profile under either rule set."""
+    return profile_elapsed(payments) if rules == "elapsed" else profile_calendar(payments)

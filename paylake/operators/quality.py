@@ -59,3 +59,25 @@ def payment_quality_counts(raw_payments: DataFrame, customers: DataFrame) -> Dat
     )
     stack = ", ".join(f"'{c}', coalesce({c}, 0L)" for c in CHECKS)
     return summed.selectExpr(f"stack({len(CHECKS)}, {stack}) as (check, row_count)")
+
+
+def latest_payment_versions(payments: DataFrame) -> DataFrame:
+    """One row per payment_id: the latest export of each payment.
+
+    A corrected re-export repeats a payment_id with a later ``paid_at`` (usually status
+    'completed'); exact repeats are identical rows. The latest version has the latest
+    ``paid_at`` (a missing one counts as earliest), then status exactly 'completed',
+    then the largest remaining columns. A single ``max`` over a struct keeps this a
+    partial aggregation: no window over payment ids and no hot group.
+    """
+    rest = [c for c in PAYMENT_COLUMNS if c not in ("payment_id", "paid_at", "status")]
+    key = F.struct(
+        F.col("paid_at").isNotNull().alias("_paid"),
+        F.col("paid_at"),
+        F.coalesce(F.col("status") == F.lit("completed"), F.lit(False)).alias("_completed"),
+        F.col("status"),
+        *[F.col(c) for c in rest],
+    )
+    best = payments.groupBy("payment_id").agg(F.max(key).alias("_v"))
+    return best.select("payment_id", *[F.col(f"_v.{c}").alias(c) for c in PAYMENT_COLUMNS if c != "payment_id"]) \
+        .select(*PAYMENT_COLUMNS)

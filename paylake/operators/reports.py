@@ -177,3 +177,35 @@ __all__ = [
     "report_suite",
     "top_customers",
 ]
+
+
+# Overdue buckets of the receivables aging report: (label, first day, last day or None).
+AGING_BUCKETS = [("not_due", None, -1), ("1-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
+
+
+def receivables_aging(payments: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Payments still open at ``as_of`` (no ``paid_at``, or paid after it), by days overdue.
+
+    Days overdue are whole elapsed days from ``due_date`` to ``as_of`` (floored). Every
+    bucket is present, with the count of open payments and their exact USD total (0.0
+    when none). One global aggregation; the output has five rows at any data size.
+    """
+    from paylake.functions.expressions import amount_usd
+
+    now = ntz_literal(as_of)
+    open_rows = payments.where(F.col("paid_at").isNull() | (F.col("paid_at") > now))
+    days = floor_days("due_date", now)
+    aggs = []
+    for label, lo, hi in AGING_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (days >= lo)
+        if hi is not None:
+            cond = cond & (days <= hi)
+        usd = F.when(cond, amount_usd("amount", "currency").cast("decimal(18,2)"))
+        aggs += [F.count_if(cond).alias(f"n_{label}"),
+                 F.coalesce(F.sum(usd).cast("double"), F.lit(0.0)).alias(f"usd_{label}")]
+    wide = open_rows.agg(*aggs)
+    stack = ", ".join(f"'{label}', {i}, `n_{label}`, `usd_{label}`" for i, (label, _, _) in enumerate(AGING_BUCKETS))
+    return wide.selectExpr(f"stack({len(AGING_BUCKETS)}, {stack}) as (bucket, bucket_order, open_payments, open_usd)") \
+        .orderBy("bucket_order").select("bucket", "open_payments", "open_usd")

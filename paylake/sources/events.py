@@ -212,6 +212,23 @@ def encode_payment_events(payments: DataFrame, topic: str = PAYMENT_TOPIC) -> Da
     return payments.select(F.lit(topic).alias("topic"), value.alias("value"))
 
 
+def send_payment_events(payments: DataFrame, *, topic: str = PAYMENT_TOPIC,
+                        kafka_options: dict[str, str] | None = None, path: str | None = None) -> None:
+    """Send each payment as a JSON message to a Kafka topic, or append it to a folder.
+
+    The folder holds Parquet files with the message columns (``key`` NULL, ``value``,
+    ``topic``) that a landing-folder stream source reads like the topic.
+    """
+    messages = encode_payment_events(payments, topic).select(
+        F.lit(None).cast("binary").alias("key"), "value", "topic")
+    if kafka_options:
+        messages.write.format("kafka").options(**kafka_options).save()
+    elif path:
+        messages.write.mode("append").parquet(path)
+    else:
+        raise ValueError("give kafka_options or path")
+
+
 def customers_from_json_arrays(documents: DataFrame, body: str = "body") -> DataFrame:
     """Customer rows from documents that each hold a JSON array of customer objects.
 

@@ -59,3 +59,27 @@ def run_sql(spark: SparkSession, store: str, names: list[str], query: str,
     """Caller-supplied Spark SQL over the stored tables, each visible under its name."""
     register_views(spark, store, names, fmt)
     return spark.sql(query, args) if args else spark.sql(query)
+
+
+def publish_to_catalog(spark: SparkSession, tables: dict[str, DataFrame], database: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Replace each named table in the session catalog (``saveAsTable``) and count it back."""
+    names = []
+    for name, df in tables.items():
+        full = f"{database}.{name}" if database else name
+        df.write.mode("overwrite").format(fmt).saveAsTable(full)
+        names.append((name, full))
+    parts = [spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, full in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_to_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: str,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Replace each named table in a database over JDBC and count it back."""
+    props = dict(properties or {})
+    for name, df in tables.items():
+        df.write.jdbc(url, name, mode="overwrite", properties=props)
+    parts = [spark.read.jdbc(url, n, properties=props).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n).alias("table_name"), "row_count") for n in tables]
+    return reduce(DataFrame.unionByName, parts)
