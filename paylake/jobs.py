@@ -110,7 +110,7 @@ def rolling_cashflow_calendar(spark, data_dir):
 # Reports ------------------------------------------------------------------------------
 
 def monthly_revenue(spark, data_dir):
-    return reports.monthly_revenue(grace.grace_elapsed(_payments(spark, data_dir)))
+    return reports.monthly_revenue(enrich.with_amount_usd(_payments(spark, data_dir)))
 
 
 def top_customers(spark, data_dir):
@@ -137,8 +137,7 @@ def payer_segments(spark, data_dir):
 
 
 def most_delayed_payments(spark, data_dir):
-    return reports.most_delayed_payments(grace.grace_elapsed(_payments(spark, data_dir)),
-                                         _customers(spark, data_dir))
+    return reports.most_delayed_from_payments(_payments(spark, data_dir), _customers(spark, data_dir))
 
 
 def receivables_aging(spark, data_dir):

@@ -8,6 +8,8 @@ All checks then come out of a single global aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,35 +32,48 @@ CHECKS = [
 
 
 def payment_quality_counts(raw_payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per check with the number of offending rows (or ids)."""
-    distinct_rows = raw_payments.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    known = customers.select("customer_id").withColumn("_known", F.lit(True))
-    rows = distinct_rows.join(known, "customer_id", "left")
-    n = F.col("_n")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
-
-    per_id = rows.groupBy("payment_id").agg(
-        F.sum(n).alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-        weighted(F.col("customer_id").isNull()).alias("null_customer_id"),
-        weighted(F.col("customer_id").isNotNull() & F.col("_known").isNull()).alias("unknown_customer"),
-        weighted(F.col("paid_at").isNull()).alias("null_paid_at"),
-        weighted(F.col("paid_at") < F.col("due_date")).alias("paid_before_due"),
-        weighted(F.col("amount").isNull() | F.isnan("amount")).alias("null_amount"),
-        weighted(~F.coalesce(F.col("currency").isin(*KNOWN_CURRENCIES), F.lit(False))).alias("unknown_currency"),
-        weighted(~F.coalesce(F.col("status").isin(*KNOWN_STATUSES), F.lit(False))).alias("unknown_status"),
-        weighted(F.col("channel").isNull()).alias("null_channel"),
+    """One row per check with the number of offending rows (or ids).
+
+    Three branches over one scan, so only one of them moves whole rows:
+
+    * row-level checks: one global aggregation (partial sums, no shuffle of rows);
+    * unknown customers: rows counted per customer_id first (one small row per
+      customer), then matched against the customer file;
+    * repeats: identical rows grouped with their multiplicity (the one full shuffle,
+      needed to compare whole rows), then grouped again by payment_id.
+    """
+    def flagged(cond):
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    row_checks = raw_payments.agg(
+        F.count(F.lit(1)).alias("rows"),
+        flagged(F.col("customer_id").isNull()).alias("null_customer_id"),
+        flagged(F.col("paid_at").isNull()).alias("null_paid_at"),
+        flagged(F.col("paid_at") < F.col("due_date")).alias("paid_before_due"),
+        flagged(F.col("amount").isNull() | F.isnan("amount")).alias("null_amount"),
+        flagged(~F.coalesce(F.col("currency").isin(*KNOWN_CURRENCIES), F.lit(False))).alias("unknown_currency"),
+        flagged(~F.coalesce(F.col("status").isin(*KNOWN_STATUSES), F.lit(False))).alias("unknown_status"),
+        flagged(F.col("channel").isNull()).alias("null_channel"),
     )
-    summed = per_id.agg(
-        F.sum("_rows").cast("long").alias("rows"),
-        *[F.sum(c).cast("long").alias(c) for c in CHECKS[1:9]],
-        F.sum(F.col("_rows") - F.col("_distinct")).cast("long").alias("repeated_rows"),
+    per_customer = (raw_payments.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")))
+    unknown = (per_customer.join(customers.select("customer_id"), "customer_id", "left_anti")
+               .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("unknown_customer")))
+    distinct_rows = raw_payments.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = distinct_rows.groupBy("payment_id").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    repeats = per_id.agg(
+        F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("long").alias("repeated_rows"),
         F.count_if(F.col("payment_id").isNotNull() & (F.col("_rows") > 1)).alias("repeated_payment_ids"),
     )
-    stack = ", ".join(f"'{c}', coalesce({c}, 0L)" for c in CHECKS)
-    return summed.selectExpr(f"stack({len(CHECKS)}, {stack}) as (check, row_count)")
+    parts = [_as_rows(row_checks, [c for c in CHECKS if c in row_checks.columns]),
+             _as_rows(unknown, ["unknown_customer"]), _as_rows(repeats, ["repeated_rows", "repeated_payment_ids"])]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _as_rows(one_row: DataFrame, checks: list[str]) -> DataFrame:
+    """A one-row frame of counts as ``(check, row_count)`` rows."""
+    stack = ", ".join(f"'{c}', coalesce(CAST({c} AS BIGINT), 0L)" for c in checks)
+    return one_row.selectExpr(f"stack({len(checks)}, {stack}) as (check, row_count)")
 
 
 def latest_payment_versions(payments: DataFrame) -> DataFrame:

@@ -111,6 +111,29 @@ def most_delayed_payments(grace_payments: DataFrame, customers: DataFrame, k: in
     )
 
 
+def most_delayed_from_payments(payments: DataFrame, customers: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
+    """``most_delayed_payments`` straight from raw payments, without a full grace join.
+
+    The order (delay, payment_id, paid_at, status) does not depend on grace, so the k
+    winners among payments of known customers are chosen first (a per-partition top-k,
+    after a semi-join to the known paying ids found from distinct ids), and grace is
+    then computed only for the at most k customers involved.
+    """
+    rows = enrich(payments.where(F.col("customer_id").isNotNull()), "elapsed")
+    paying = rows.select("customer_id").distinct()
+    known_ids = paying.join(customers.select("customer_id"), "customer_id", "left_semi")
+    top = (rows.where(F.col("delay_days") > 0).join(known_ids, "customer_id", "left_semi")
+           .orderBy(F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc(),
+                    F.col("status").asc())
+           .limit(k))
+    # Grace for the chosen customers only; their mean delay still covers all their payments.
+    chosen = top.select("customer_id").distinct()
+    their_rows = rows.join(chosen, "customer_id", "left_semi")
+    grace_days = their_rows.groupBy("customer_id").agg(
+        F.bround(F.avg("delay_days"), 0).cast("long").alias("grace_days"))
+    return most_delayed_payments(top.join(grace_days, "customer_id", "left"), customers, k)
+
+
 def customer_overview(payments: DataFrame, customers: DataFrame,
                       as_of: _dt.datetime = DEFAULT_AS_OF,
                       churn_days: int = CHURN_DAYS_ELAPSED) -> DataFrame:
@@ -140,10 +163,18 @@ def customer_overview(payments: DataFrame, customers: DataFrame,
 
 
 def orphan_payments(payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Payments whose non-NULL customer_id matches no customer (a left anti join)."""
+    """Payments whose non-NULL customer_id matches no customer.
+
+    The orphan ids are found among the distinct payment customer ids (a partial
+    aggregation, one row per customer) and only then matched back to the payments, so
+    the payment rows are never shuffled by customer: adaptive execution broadcasts the
+    small set of orphan ids when its measured size allows.
+    """
+    known = customers.select("customer_id")
+    paying = payments.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    orphan_ids = paying.join(known, "customer_id", "left_anti")
     return (
-        payments.where(F.col("customer_id").isNotNull())
-        .join(customers.select("customer_id"), "customer_id", "left_anti")
+        payments.join(orphan_ids, "customer_id", "left_semi")
         .select("payment_id", "customer_id", "due_date", nan_to_null("amount").alias("amount"),
                 "currency", "status")
     )
