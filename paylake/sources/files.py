@@ -20,16 +20,25 @@ from paylake.functions.schemas import (
     PAYMENT_SCHEMA,
 )
 
+# RFC 4180 quoting (a quote inside a value is doubled); NULL is an empty field and an
+# empty string is a quoted empty field, so the two stay apart.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_TEXT_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "quote": '"',
+    "escape": '"',
 }
+# A quoted empty field reads as this marker and becomes "" again; an empty field is NULL.
+_EMPTY_MARK = "\u0001"
 CSV_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": _EMPTY_MARK,
     "mode": "PERMISSIVE",
 }
 
@@ -48,17 +57,23 @@ def _typed(text_df: DataFrame, schema: StructType) -> DataFrame:
     return text_df.select(*cols)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV folder with every column as text, named by the header."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A headed CSV folder with every column as text, named by the header.
 
+    ``multi_line`` allows quoted values with line breaks; it makes each file one task,
+    so leave it off for files known to hold single-line values.
+    """
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line).csv(path)
+    return raw.select(*[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in raw.columns])
 
-def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _typed(read_text_csv(spark, path), CUSTOMER_SCHEMA)
 
+def read_customers_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    return _typed(read_text_csv(spark, path, multi_line), CUSTOMER_SCHEMA)
 
-def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _typed(read_text_csv(spark, path), PAYMENT_SCHEMA)
+
+def read_payments_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    return _typed(read_text_csv(spark, path, multi_line), PAYMENT_SCHEMA)
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None,

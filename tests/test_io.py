@@ -125,3 +125,17 @@ def test_upsert_laws(spark):
     assert same_rows(again, merged)
     shuffled = merge_customers(current, _announcements(spark, list(reversed(msgs))))
     assert same_rows(shuffled, merged)
+
+
+def test_csv_keeps_tricky_text(spark):
+    # Made-up values: empty string vs NULL, quotes, commas, blanks, backslash, a line break.
+    rows = [("a", "", None, dt.datetime(2024, 1, 1, 1, 2, 3, 4)), ("b", ' say "hi", ok ', "x\\y", None),
+            ("c", "Zoë,  ", " lead", None), ("d", "line\nbreak", 'q"', None)]
+    df = spark.createDataFrame(rows, "customer_id string, name string, email string, created_at timestamp_ntz")
+    path = os.path.join(fresh(), "c")
+    files.write_csv(df, path, CUSTOMER_COLUMNS)
+    assert same_rows(files.read_customers_csv(spark, path, multi_line=True), df)
+    single_line = df.where("customer_id <> 'd'")
+    path2 = os.path.join(fresh(), "c2")
+    files.write_csv(single_line, path2, CUSTOMER_COLUMNS)
+    assert same_rows(files.read_customers_csv(spark, path2), single_line)
