@@ -13,14 +13,17 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.expressions import money_sum, nan_to_null, percent
-from paylake.functions.rules import DEFAULT_AS_OF, ON_TIME_MAX_DELAY, TOP_CUSTOMERS, TOP_LATE_PAYMENTS
-from paylake.operators.churn import churn_elapsed
+from paylake.functions.expressions import amount_usd, floor_days, money_sum, nan_to_null, ntz_literal, percent
+from paylake.functions.rules import (
+    CHURN_DAYS_ELAPSED,
+    DEFAULT_AS_OF,
+    ON_TIME_MAX_DELAY,
+    TOP_CUSTOMERS,
+    TOP_LATE_PAYMENTS,
+)
 from paylake.operators.enrich import enrich
 from paylake.operators.metrics import metric_aggregates, with_late_ratio
 from paylake.operators.profiles import profile_elapsed_aggregates
-from paylake.functions.expressions import floor_days, ntz_literal
-from paylake.functions.rules import CHURN_DAYS_ELAPSED
 
 
 def _names(customers: DataFrame) -> DataFrame:
@@ -195,20 +198,6 @@ def report_suite(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-__all__ = [
-    "churn_elapsed",
-    "churn_watchlist",
-    "customer_delay_report",
-    "customer_overview",
-    "late_after_grace",
-    "monthly_revenue",
-    "most_delayed_payments",
-    "orphan_payments",
-    "payer_segments",
-    "report_suite",
-    "top_customers",
-]
-
 
 # Overdue buckets of the receivables aging report: (label, first day, last day or None).
 AGING_BUCKETS = [("not_due", None, -1), ("1-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
@@ -221,8 +210,6 @@ def receivables_aging(payments: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF)
     bucket is present, with the count of open payments and their exact USD total (0.0
     when none). One global aggregation; the output has five rows at any data size.
     """
-    from paylake.functions.expressions import amount_usd
-
     now = ntz_literal(as_of)
     open_rows = payments.where(F.col("paid_at").isNull() | (F.col("paid_at") > now))
     days = floor_days("due_date", now)
