@@ -12,8 +12,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution (broadcast of small measured sides,
-# skew-join splitting, partition coalescing) and zone-free arithmetic in UTC.
+# skew-join splitting, partition coalescing), zone-free arithmetic in UTC, and the
+# RocksDB state store so per-customer streaming state lives on local disk rather than
+# the executor heap (it must be chosen before a stream's first start).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
