@@ -139,3 +139,21 @@ def test_csv_keeps_tricky_text(spark):
     path2 = os.path.join(fresh(), "c2")
     files.write_csv(single_line, path2, CUSTOMER_COLUMNS)
     assert same_rows(files.read_customers_csv(spark, path2), single_line)
+
+
+def test_report_suite_hands_back_each_report(spark, small_dir):
+    import json
+
+    from paylake.operators import reports as rp
+
+    root = fresh()
+    payments = load_payments(spark, f"{small_dir}/payments.parquet")
+    customers = load_customers(spark, f"{small_dir}/customers.parquet")
+    batch.run_etl(spark, payments, customers, root)
+    suite = batch.run_reports(spark, root).collect()
+    direct = rp.report_suite(batch.published_tables(spark, root))
+    for name, df in direct.items():
+        got = sorted(json.dumps(json.loads(r.row), sort_keys=True) for r in suite if r.report == name)
+        want = sorted(json.dumps(json.loads(j), sort_keys=True)
+                      for j in df.select(F.to_json(F.struct(*df.columns))).toPandas().iloc[:, 0])
+        assert got == want, name
