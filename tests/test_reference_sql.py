@@ -8,10 +8,7 @@ from compare import diff_multisets, duckdb_connection
 from paylake import jobs
 from paylake.operators.reference_sql import reference_sql, reference_sql_names
 
-# Jobs whose input is staged by a stream or file run rather than read from the tables.
-STAGED = {"read_customers_csv", "read_payments_csv", "stream_ingest", "sink_bronze", "ingest_customer_events",
-          "read_event_stream", "stream_customer_metrics", "stream_medallion"}
-NAMES = [n for n in reference_sql_names() if n not in STAGED]
+NAMES = reference_sql_names()
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -26,4 +23,4 @@ def test_matches_reference_sql(spark, request, folder, name):
 
 def test_every_reference_sql_has_a_job():
     for name in reference_sql_names():
-        assert name in STAGED or hasattr(jobs, name), name
+        assert hasattr(jobs, name), name
