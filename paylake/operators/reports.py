@@ -30,6 +30,29 @@ def _names(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "name")
 
 
+def orphan_ids(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct non-NULL customer ids of ``rows`` that match no customer.
+
+    Found from the distinct ids (a partial aggregation, one row per customer), so it
+    is small whenever orphans are rare and adaptive execution can broadcast it.
+    """
+    paying = rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    return paying.join(customers.select("customer_id"), "customer_id", "left_anti")
+
+
+def _top_known(candidates: DataFrame, customers: DataFrame, order: list, k: int, columns: list[str]) -> DataFrame:
+    """The top k candidates of known customers, with their names.
+
+    Unknown and NULL customers are removed first by an anti-join with the orphan ids,
+    so the limit applies after they drop out; the names are then joined to the k
+    winners only, instead of joining every candidate to the customer file.
+    """
+    known = (candidates.where(F.col("customer_id").isNotNull())
+             .join(orphan_ids(candidates, customers), "customer_id", "left_anti"))
+    top = known.orderBy(*order).limit(k)
+    return top.join(_names(customers), "customer_id", "inner").orderBy(*order).select(*columns)
+
+
 def monthly_revenue(grace_payments: DataFrame) -> DataFrame:
     """USD revenue of payments with status exactly 'completed', per month paid; NULL month first."""
     return (
@@ -41,12 +64,8 @@ def monthly_revenue(grace_payments: DataFrame) -> DataFrame:
 
 
 def top_customers(metrics: DataFrame, customers: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
-    return (
-        metrics.join(_names(customers), "customer_id", "inner")
-        .orderBy(F.col("total_paid_usd").desc(), F.col("customer_id").asc())
-        .limit(k)
-        .select("name", "total_paid_usd", "total_payments", "late_ratio")
-    )
+    return _top_known(metrics, customers, [F.col("total_paid_usd").desc(), F.col("customer_id").asc()], k,
+                      ["name", "total_paid_usd", "total_payments", "late_ratio"])
 
 
 def churn_watchlist(churn: DataFrame, customers: DataFrame) -> DataFrame:
@@ -76,14 +95,10 @@ def customer_delay_report(metrics: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def late_after_grace(grace_payments: DataFrame, customers: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
-    return (
-        grace_payments.where(F.col("is_late_post_grace"))
-        .join(_names(customers), "customer_id", "inner")
-        .orderBy(F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc())
-        .limit(k)
-        .select("payment_id", "name", "due_date", "paid_at", "delay_days", "grace_days",
-                "custom_due_date", "is_late_post_grace")
-    )
+    order = [F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc()]
+    return _top_known(grace_payments.where(F.col("is_late_post_grace")), customers, order, k,
+                      ["payment_id", "name", "due_date", "paid_at", "delay_days", "grace_days",
+                       "custom_due_date", "is_late_post_grace"])
 
 
 def payer_segments(metrics: DataFrame, on_time_max: int = ON_TIME_MAX_DELAY) -> DataFrame:
@@ -103,38 +118,32 @@ def payer_segments(metrics: DataFrame, on_time_max: int = ON_TIME_MAX_DELAY) ->
     )
 
 
+def _most_delayed_order() -> list:
+    return [F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc(), F.col("status").asc()]
+
+
 def most_delayed_payments(grace_payments: DataFrame, customers: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
-    return (
-        grace_payments.where(F.col("delay_days") > 0)
-        .join(_names(customers), "customer_id", "inner")
-        .orderBy(F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc(),
-                 F.col("status").asc())
-        .limit(k)
-        .select("payment_id", "name", "paid_at", "due_date", "delay_days", "grace_days", "status")
-    )
+    return _top_known(grace_payments.where(F.col("delay_days") > 0), customers, _most_delayed_order(), k,
+                      ["payment_id", "name", "paid_at", "due_date", "delay_days", "grace_days", "status"])
 
 
 def most_delayed_from_payments(payments: DataFrame, customers: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
     """``most_delayed_payments`` straight from raw payments, without a full grace join.
 
     The order (delay, payment_id, paid_at, status) does not depend on grace, so the k
-    winners among payments of known customers are chosen first (a per-partition top-k,
-    after a semi-join to the known paying ids found from distinct ids), and grace is
-    then computed only for the at most k customers involved.
+    winners among payments of known customers are chosen first, and grace is then
+    computed only for the at most k customers involved (their mean delay still covers
+    all of their payments).
     """
     rows = enrich(payments.where(F.col("customer_id").isNotNull()), "elapsed")
-    paying = rows.select("customer_id").distinct()
-    known_ids = paying.join(customers.select("customer_id"), "customer_id", "left_semi")
-    top = (rows.where(F.col("delay_days") > 0).join(known_ids, "customer_id", "left_semi")
-           .orderBy(F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc(),
-                    F.col("status").asc())
-           .limit(k))
-    # Grace for the chosen customers only; their mean delay still covers all their payments.
+    known = rows.join(orphan_ids(rows, customers), "customer_id", "left_anti")
+    top = known.where(F.col("delay_days") > 0).orderBy(*_most_delayed_order()).limit(k)
     chosen = top.select("customer_id").distinct()
-    their_rows = rows.join(chosen, "customer_id", "left_semi")
-    grace_days = their_rows.groupBy("customer_id").agg(
+    grace_days = rows.join(chosen, "customer_id", "left_semi").groupBy("customer_id").agg(
         F.bround(F.avg("delay_days"), 0).cast("long").alias("grace_days"))
-    return most_delayed_payments(top.join(grace_days, "customer_id", "left"), customers, k)
+    with_grace = top.join(grace_days, "customer_id", "left")
+    return with_grace.join(_names(customers), "customer_id", "inner").orderBy(*_most_delayed_order()).select(
+        "payment_id", "name", "paid_at", "due_date", "delay_days", "grace_days", "status")
 
 
 def customer_overview(payments: DataFrame, customers: DataFrame,
