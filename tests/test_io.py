@@ -157,3 +157,14 @@ def test_report_suite_hands_back_each_report(spark, small_dir):
         want = sorted(json.dumps(json.loads(j), sort_keys=True)
                       for j in df.select(F.to_json(F.struct(*df.columns))).toPandas().iloc[:, 0])
         assert got == want, name
+
+
+def test_json_array_files_read_like_documents(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/customer_snapshots.parquet")
+    root = fresh()
+    for i, row in enumerate(docs.select("body").toLocalIterator()):
+        with open(os.path.join(root, f"list-{i}.json"), "w", encoding="utf-8") as fh:
+            fh.write(row.body)
+    from paylake.sources.events import customers_from_json_arrays
+
+    assert same_rows(files.read_customers_json(spark, root, multi_line=True), customers_from_json_arrays(docs))
