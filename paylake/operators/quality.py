@@ -45,7 +45,7 @@ def payment_quality_counts(raw_payments: DataFrame, customers: DataFrame) -> Dat
     def flagged(cond):
         return F.count_if(F.coalesce(cond, F.lit(False)))
 
-    row_checks = raw_payments.agg(
+    row_level = raw_payments.agg(
         F.count(F.lit(1)).alias("rows"),
         flagged(F.col("customer_id").isNull()).alias("null_customer_id"),
         flagged(F.col("paid_at").isNull()).alias("null_paid_at"),
@@ -65,7 +65,7 @@ def payment_quality_counts(raw_payments: DataFrame, customers: DataFrame) -> Dat
         F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("long").alias("repeated_rows"),
         F.count_if(F.col("payment_id").isNotNull() & (F.col("_rows") > 1)).alias("repeated_payment_ids"),
     )
-    parts = [_as_rows(row_checks, [c for c in CHECKS if c in row_checks.columns]),
+    parts = [_as_rows(row_level, [c for c in CHECKS if c in row_level.columns]),
              _as_rows(unknown, ["unknown_customer"]), _as_rows(repeats, ["repeated_rows", "repeated_payment_ids"])]
     return reduce(DataFrame.unionByName, parts)
 

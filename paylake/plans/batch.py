@@ -9,6 +9,7 @@ recomputing the whole lineage, and no step needs the data to fit in memory.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,16 @@ def run_etl(spark: SparkSession, payments: DataFrame, customers: DataFrame, stor
     metrics = read_table(spark, store, "metrics")
     write_table(grace_elapsed(payments, metrics), store, "payments")
     stored = read_table(spark, store, "payments")
-    write_table(customers.select(*CUSTOMER_COLUMNS), store, "customers")
-    write_table(churn_elapsed(stored, as_of), store, "churn")
-    write_table(profile_elapsed(stored), store, "profiles")
-    write_table(rolling_cashflow_elapsed(stored), store, "forecast")
+    # The remaining tables are independent: submit their writes as concurrent jobs.
+    derived = {
+        "customers": customers.select(*CUSTOMER_COLUMNS),
+        "churn": churn_elapsed(stored, as_of),
+        "profiles": profile_elapsed(stored),
+        "forecast": rolling_cashflow_elapsed(stored),
+    }
+    with ThreadPoolExecutor(max_workers=len(derived)) as pool:
+        for done in [pool.submit(write_table, df, store, name) for name, df in derived.items()]:
+            done.result()
     return row_counts(spark, store, ELAPSED_TABLES)
 
 
