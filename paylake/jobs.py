@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.functions.rules import DEFAULT_AS_OF
 from paylake.functions.schemas import CUSTOMER_COLUMNS
-from paylake.operators import cashflow, churn, enrich, grace, metrics, profiles, quality, reports
+from paylake.operators import cashflow, churn, enrich, grace, metrics, profiles, quality, reports, skew
 from paylake.plans import batch
 from paylake.session import ensure_checkpoint_dir, new_work_dir
 from paylake.sources import events as ev
@@ -30,6 +30,27 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "customers")
 
 
+def _per_customer(spark: SparkSession, payments: DataFrame, rules: str) -> tuple[DataFrame, list]:
+    """Per-customer metrics, checkpointed to shared storage, and the hot customers among them.
+
+    The checkpoint cuts the lineage before the big join and makes reading the hot
+    customers (those holding over 1% of payments) a small job over stored metrics.
+    """
+    ensure_checkpoint_dir(spark)
+    per_customer = metrics.metrics_for(payments, rules).checkpoint(eager=True)
+    return per_customer, skew.hot_keys(per_customer, "customer_id", "total_payments")
+
+
+def _grace_elapsed(spark: SparkSession, payments: DataFrame) -> DataFrame:
+    per_customer, hot = _per_customer(spark, payments, "elapsed")
+    return grace.grace_elapsed(payments, per_customer, hot_customers=hot)
+
+
+def _enrich_calendar(spark: SparkSession, payments: DataFrame) -> DataFrame:
+    per_customer, hot = _per_customer(spark, payments, "calendar")
+    return grace.enrich_calendar(payments, metrics=per_customer, hot_customers=hot)
+
+
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment messages parsed as the bronze layer holds them."""
     return ev.parse_payment_events(load_table(spark, data_dir, "payment_events"))
@@ -64,15 +85,16 @@ def customer_metrics_calendar(spark, data_dir):
 
 
 def grace_elapsed(spark, data_dir):
-    return grace.grace_elapsed(_payments(spark, data_dir))
+    return _grace_elapsed(spark, _payments(spark, data_dir))
 
 
 def grace_calendar(spark, data_dir):
-    return grace.grace_calendar(_payments(spark, data_dir))
+    return _enrich_calendar(spark, _payments(spark, data_dir)).select(
+        "payment_id", "customer_id", "due_date", "paid_at", "avg_delay", "custom_due_date", "is_late_post_grace")
 
 
 def enrich_calendar(spark, data_dir):
-    return grace.enrich_calendar(_payments(spark, data_dir))
+    return _enrich_calendar(spark, _payments(spark, data_dir))
 
 
 def churn_elapsed(spark, data_dir):
@@ -129,7 +151,7 @@ def customer_delay_report(spark, data_dir):
 
 
 def late_after_grace(spark, data_dir):
-    return reports.late_after_grace(grace.grace_elapsed(_payments(spark, data_dir)), _customers(spark, data_dir))
+    return reports.late_after_grace(_grace_elapsed(spark, _payments(spark, data_dir)), _customers(spark, data_dir))
 
 
 def payer_segments(spark, data_dir):
@@ -230,7 +252,7 @@ def parse_customer_events(spark, data_dir):
 
 
 def enriched_contract(spark, data_dir):
-    return grace.to_enriched_contract(grace.enrich_calendar(_bronze(spark, data_dir)))
+    return grace.to_enriched_contract(_enrich_calendar(spark, _bronze(spark, data_dir)))
 
 
 def quarantine_payment_events(spark, data_dir):
@@ -249,6 +271,7 @@ def upsert_customers(spark, data_dir):
 
 
 def backfill_silver(spark, data_dir):
+    ensure_checkpoint_dir(spark)
     out = new_work_dir(spark, "lake")
     bronze = batch.write_bronze(load_table(spark, data_dir, "payment_events"), os.path.join(out, "bronze"))
     return batch.backfill_silver(spark, bronze, os.path.join(out, "silver"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paylake.functions.schemas import ENRICHED_CALENDAR_COLUMNS, ENRICHED_CONTRACT_SCHEMA, PAYMENT_COLUMNS
 from paylake.operators.enrich import enrich
 from paylake.operators.metrics import customer_metrics
+from paylake.operators.skew import salted_join
 
 GRACE_ELAPSED_COLUMNS = [
     *PAYMENT_COLUMNS,
@@ -27,18 +28,19 @@ GRACE_ELAPSED_COLUMNS = [
 
 
 def grace_elapsed(payments: DataFrame, metrics: DataFrame | None = None,
-                  rates: dict[str, float] | None = None) -> DataFrame:
+                  rates: dict[str, float] | None = None, hot_customers: list | None = None) -> DataFrame:
     """Every payment with delay, USD amount, grace days and the post-grace flag.
 
     ``grace_days`` is the customer's mean elapsed delay rounded half to even (0 for a
     payment without a customer); the payment is late after grace when paid after
-    ``due_date + grace_days``.
+    ``due_date + grace_days``. With ``hot_customers`` the join to the per-customer
+    means is salted for those customers (see ``operators.skew``).
     """
     enriched = enrich(payments, "elapsed", rates)
     if metrics is None:
         metrics = customer_metrics(enriched, "elapsed")
     means = metrics.select("customer_id", F.col("avg_delay").alias("_mean_delay"))
-    joined = enriched.join(means, on="customer_id", how="left")
+    joined = salted_join(enriched, means, "customer_id", "left", hot_customers or [])
     grace = F.bround(F.coalesce(F.col("_mean_delay"), F.lit(0.0)), 0).cast("long")
     custom_due = F.col("due_date") + F.make_dt_interval(grace.cast("int"))
     out = joined.withColumns({"grace_days": grace, "custom_due_date": custom_due}).withColumn(
@@ -56,14 +58,17 @@ def with_calendar_grace(enriched_with_metrics: DataFrame) -> DataFrame:
     )
 
 
-def enrich_calendar(payments: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:
+def enrich_calendar(payments: DataFrame, rates: dict[str, float] | None = None,
+                    metrics: DataFrame | None = None, hot_customers: list | None = None) -> DataFrame:
     """Calendar enrichment of a bounded table: row columns, six metrics, grace.
 
     Payments without a customer drop out; metrics cover the customer's whole table.
+    With ``hot_customers`` the join to the metrics is salted for those customers.
     """
     enriched = enrich(payments.where(F.col("customer_id").isNotNull()), "calendar", rates)
-    metrics = customer_metrics(enriched, "calendar")
-    joined = enriched.join(metrics, on="customer_id", how="inner")
+    if metrics is None:
+        metrics = customer_metrics(enriched, "calendar")
+    joined = salted_join(enriched, metrics, "customer_id", "inner", hot_customers or [])
     return with_calendar_grace(joined).select(*ENRICHED_CALENDAR_COLUMNS)
 
 

@@ -25,6 +25,7 @@ from paylake.operators.grace import enrich_calendar, grace_elapsed
 from paylake.operators.metrics import customer_metrics
 from paylake.operators.profiles import profile_elapsed
 from paylake.operators.reports import report_suite
+from paylake.operators.skew import hot_keys
 from paylake.sources.events import parse_payment_events
 from paylake.sources.store import read_table, row_counts, write_table
 
@@ -55,7 +56,8 @@ def run_etl(spark: SparkSession, payments: DataFrame, customers: DataFrame, stor
     metrics = customer_metrics(enrich(payments, "elapsed"), "elapsed")
     write_table(metrics, store, "metrics")
     metrics = read_table(spark, store, "metrics")
-    write_table(grace_elapsed(payments, metrics), store, "payments")
+    hot = hot_keys(metrics, "customer_id", "total_payments")
+    write_table(grace_elapsed(payments, metrics, hot_customers=hot), store, "payments")
     stored = read_table(spark, store, "payments")
     # The remaining tables are independent: submit their writes as concurrent jobs.
     derived = {
@@ -91,9 +93,15 @@ def write_bronze(events: DataFrame, bronze: str) -> str:
 
 
 def backfill_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
-    """Re-enrich all of bronze under the calendar rules and replace silver in full."""
+    """Re-enrich all of bronze under the calendar rules and replace silver in full.
+
+    The per-customer metrics are checkpointed first; the join to them is salted for
+    customers holding over 1% of the payments.
+    """
     bronze = spark.read.parquet(bronze_path)
-    enrich_calendar(bronze).write.mode("overwrite").parquet(silver_path)
+    per_customer = customer_metrics(enrich(bronze, "calendar"), "calendar").checkpoint(eager=True)
+    hot = hot_keys(per_customer, "customer_id", "total_payments")
+    enrich_calendar(bronze, metrics=per_customer, hot_customers=hot).write.mode("overwrite").parquet(silver_path)
     return spark.read.parquet(silver_path)
 
 
