@@ -93,7 +93,7 @@ def synthesize_customers(spark: SparkSession, n: int, seed: int = 42,
 def dense_rank_ids(customers: DataFrame, key: str = "customer_id", partitions: int | None = None) -> DataFrame:
     """``(key, rank)`` with ranks 0..m-1 in key order, computed without a single-task sort."""
     ids = customers.select(key).where(F.col(key).isNotNull()).distinct()
-    n_parts = partitions or ids.sparkSession.sparkContext.defaultParallelism
+    n_parts = partitions or int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = ids.repartitionByRange(n_parts, key).sortWithinPartitions(key)
     numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))

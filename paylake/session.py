@@ -37,9 +37,16 @@ def build_session(master: str | None = None, app_name: str = "paylake",
     return builder.getOrCreate()
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # no SparkContext in a Spark Connect session
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; an error if none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage (e.g. an object-store "
@@ -51,8 +58,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register ``spark.checkpoint.dir`` with the context so ``DataFrame.checkpoint`` uses it."""
     path = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if not _context_checkpoint_dir(spark):
+        try:
+            spark.sparkContext.setCheckpointDir(path)
+        except Exception:  # Spark Connect: the server reads spark.checkpoint.dir itself
+            pass
     return path
 
 
