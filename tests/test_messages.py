@@ -7,6 +7,8 @@ import json
 import math
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paylake.functions.schemas import EVENT_SCHEMA, PAYMENT_COLUMNS, PAYMENT_TIMESTAMPS
@@ -122,3 +124,54 @@ def test_json_array_documents(spark):
     rows = sorted((tuple(r) for r in ev.customers_from_json_arrays(df).collect()), key=str)
     assert rows == sorted([("a", "José", "j@example.com", dt.datetime(2023, 1, 1)),
                            ("a", "José", None, None), ("b", None, None, None)], key=str)
+
+
+_timestamp_texts = st.one_of(
+    st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2030, 12, 31)).map(
+        lambda d: d.isoformat(sep=st_choice_sep(d))),
+    st.sampled_from(["soon", "", "2025-13-01T00:00:00", "2025-01-01T10:00", "2025-01-01T10:00:00.1234567",
+                     "2025-01-01 10:00:00.", "2025-02-29 00:00:00", " 2025-01-01 10:00:00"]),
+)
+
+
+def st_choice_sep(d):
+    return " " if d.microsecond % 2 else "T"
+
+
+_values = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                    st.floats(allow_nan=False, allow_infinity=False, width=64),
+                    st.text(max_size=12), st.lists(st.integers(), max_size=2))
+
+
+@st.composite
+def _payment_objects(draw):
+    obj = {}
+    for name in PAYMENT_COLUMNS:
+        if draw(st.booleans()):
+            if name in PAYMENT_TIMESTAMPS:
+                obj[name] = draw(st.one_of(_timestamp_texts, _values))
+            elif name == "amount":
+                obj[name] = draw(st.one_of(st.floats(allow_nan=False, allow_infinity=False),
+                                           st.integers(-10**9, 10**9), st.text(max_size=6),
+                                           st.floats(allow_nan=False, allow_infinity=False).map(str), st.none()))
+            else:
+                obj[name] = draw(st.one_of(st.text(max_size=20), _values))
+    if draw(st.booleans()):
+        obj["note"] = draw(_values)
+    return json.dumps(obj, ensure_ascii=draw(st.booleans()))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(_payment_objects(), min_size=1, max_size=40))
+def test_generated_messages_match_brute_force(spark, texts):
+    got = [tuple(r) for r in ev.parse_payment_events(_events(spark, texts), keep=["offset"]).orderBy("offset").collect()]
+    for (offset, *fields), text in zip(got, texts):
+        want = brute_force(text)
+        for name, g, w in zip(PAYMENT_COLUMNS, fields, want):
+            if name in ("amount",) and g is not None and w is not None:
+                assert g == w or abs(g - w) <= 1e-12 * max(1.0, abs(w)), (text, name)
+            elif name in PAYMENT_COLUMNS and name not in PAYMENT_TIMESTAMPS and name != "amount" and \
+                    not isinstance(json.loads(text).get(name), str):
+                continue  # non-text values in text fields: only strings are "as given"
+            else:
+                assert g == w, (text, name, g, w)
