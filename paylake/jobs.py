@@ -22,6 +22,9 @@ from paylake.sources import files, store
 from paylake.sources.tables import load_table
 
 
+CUSTOMER_BUCKETS = 16
+
+
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "payments")
 
@@ -264,10 +267,12 @@ def quarantine_payment_events(spark, data_dir):
 def upsert_customers(spark, data_dir):
     ensure_checkpoint_dir(spark)
     out = new_work_dir(spark, "customer-table")
-    store.write_table(_customers(spark, data_dir), out, "customers")
+    # The customer table is stored in hash buckets, so a merge replaces only the buckets
+    # of announced customers.
+    batch.write_bucketed_customers(_customers(spark, data_dir), out, "customers", CUSTOMER_BUCKETS)
     events = load_table(spark, data_dir, "customer_events")
     parsed = ev.parse_customer_events(events, keep=["timestamp", "partition", "offset"])
-    return batch.upsert_customers(spark, out, parsed)
+    return batch.upsert_customers(spark, out, parsed, buckets=CUSTOMER_BUCKETS)
 
 
 def backfill_silver(spark, data_dir):

@@ -9,6 +9,7 @@ recomputing the whole lineage, and no step needs the data to fit in memory.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -105,14 +106,40 @@ def backfill_silver(spark: SparkSession, bronze_path: str, silver_path: str) ->
     return spark.read.parquet(silver_path)
 
 
+def customer_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(int(buckets))).cast("int")
+
+
+def write_bucketed_customers(customers: DataFrame, store: str, name: str, buckets: int) -> str:
+    """Store a customer table partitioned by a hash bucket of ``customer_id``."""
+    path = os.path.join(store, name)
+    (customers.select(*CUSTOMER_COLUMNS).withColumn("bucket", customer_bucket(buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    return path
+
+
 def upsert_customers(spark: SparkSession, store: str, parsed_events: DataFrame,
-                     name: str = "customers") -> DataFrame:
-    """Merge announcements into the stored customer table and replace it.
+                     name: str = "customers", buckets: int | None = None) -> DataFrame:
+    """Merge announcements into the stored customer table and replace what changed.
 
+    Unbucketed tables are replaced in full. A table written by
+    ``write_bucketed_customers`` has only the buckets of announced customers read,
+    merged and replaced (dynamic partition overwrite); the others stay untouched.
     The merged rows are checkpointed to the shared checkpoint folder first, so the
-    overwrite does not read the table it replaces.
+    overwrite does not read the files it replaces.
     """
-    current = read_table(spark, store, name)
-    merged = merge_customers(current, parsed_events).checkpoint(eager=True)
-    write_table(merged, store, name)
-    return read_table(spark, store, name)
+    if not buckets:
+        current = read_table(spark, store, name)
+        merged = merge_customers(current, parsed_events).checkpoint(eager=True)
+        write_table(merged, store, name)
+        return read_table(spark, store, name)
+    path = os.path.join(store, name)
+    announced = parsed_events.where(F.col("customer_id").isNotNull())
+    touched = [r.b for r in announced.select(customer_bucket(buckets).alias("b")).distinct().collect()]
+    if touched:
+        current = spark.read.parquet(path).where(F.col("bucket").isin(*touched)).select(*CUSTOMER_COLUMNS)
+        merged = (merge_customers(current, announced).withColumn("bucket", customer_bucket(buckets))
+                  .checkpoint(eager=True))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(path))
+    return spark.read.parquet(path).select(*CUSTOMER_COLUMNS)

@@ -168,3 +168,23 @@ def test_json_array_files_read_like_documents(spark, odd_dir):
     from paylake.sources.events import customers_from_json_arrays
 
     assert same_rows(files.read_customers_json(spark, root, multi_line=True), customers_from_json_arrays(docs))
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, odd_dir):
+    customers = load_customers(spark, f"{odd_dir}/customers.parquet")
+    events = spark.read.parquet(f"{odd_dir}/customer_events.parquet")
+    parsed = ev.parse_customer_events(events, keep=["timestamp", "partition", "offset"])
+    plain_root, bucket_root = fresh(), fresh()
+    store.write_table(customers, plain_root, "customers")
+    plain = batch.upsert_customers(spark, plain_root, parsed)
+    path = batch.write_bucketed_customers(customers, bucket_root, "customers", 64)
+    touched = {r.b for r in parsed.where("customer_id IS NOT NULL")
+               .select(batch.customer_bucket(64).alias("b")).distinct().collect()}
+    untouched = sorted(set(range(64)) - touched)
+    assert untouched, "the test needs a bucket without announcements"
+    before = {b: sorted(os.listdir(os.path.join(path, f"bucket={b}"))) for b in untouched
+              if os.path.isdir(os.path.join(path, f"bucket={b}"))}
+    bucketed = batch.upsert_customers(spark, bucket_root, parsed, buckets=64)
+    assert same_rows(bucketed, plain)
+    after = {b: sorted(os.listdir(os.path.join(path, f"bucket={b}"))) for b in before}
+    assert after == before
