@@ -2,8 +2,9 @@
 
 The mean comes from a per-customer aggregate joined back on ``customer_id``. The
 aggregate is one row per customer, so adaptive execution broadcasts it when its
-measured size is small and otherwise runs a sort-merge join whose skewed payment
-partitions (one customer with a third of the rows) it splits.
+measured size is small. Otherwise a sort-merge join runs; customers passed as
+``hot_customers`` (for example one with a third of the rows) have their payments
+salted over many tasks, and adaptive skew-join splitting applies on top.
 """
 
 from __future__ import annotations

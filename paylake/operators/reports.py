@@ -178,9 +178,9 @@ def orphan_payments(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Payments whose non-NULL customer_id matches no customer.
 
     The orphan ids are found among the distinct payment customer ids (a partial
-    aggregation, one row per customer) and only then matched back to the payments, so
-    the payment rows are never shuffled by customer: adaptive execution broadcasts the
-    small set of orphan ids when its measured size allows.
+    aggregation, one row per customer) and only then matched back to the payments.
+    Orphans are normally few, so adaptive execution broadcasts their ids (it measures
+    the size first) and the payment rows need no shuffle by customer.
     """
     known = customers.select("customer_id")
     paying = payments.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
