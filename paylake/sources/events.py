@@ -93,33 +93,6 @@ def _parse(df: DataFrame, text: Column, names: list[str], timestamps: tuple[str,
     return staged.select(*keep, *[_typed(n, timestamps) for n in names])
 
 
-def payment_fields(text: Column) -> list[Column]:
-    """The nine typed payment columns from message text (as one projection)."""
-    obj = _as_object(text)
-    out = []
-    for name in PAYMENT_COLUMNS:
-        v = _field(obj, name)
-        if name in PAYMENT_TIMESTAMPS:
-            c = _typed_timestamp(v)
-        elif name == "amount":
-            c = _typed_amount(v)
-        else:
-            c = F.try_variant_get(v, "$", "string")
-        out.append(c.alias(name))
-    return out
-
-
-def customer_fields(text: Column) -> list[Column]:
-    """The four typed customer columns from message text (as one projection)."""
-    obj = _as_object(text)
-    return [
-        _text_field(obj, "customer_id").alias("customer_id"),
-        _text_field(obj, "name").alias("name"),
-        _text_field(obj, "email").alias("email"),
-        _typed_timestamp(_field(obj, "created_at")).alias("created_at"),
-    ]
-
-
 def parse_payment_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed payment row per message; unreadable messages give all-NULL rows.
 

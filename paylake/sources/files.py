@@ -103,8 +103,3 @@ def append_customers_json(customers: DataFrame, path: str) -> str:
     (customers.select(*CUSTOMER_COLUMNS).write.mode("append")
      .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT).json(path))
     return path
-
-
-def read_payments_json(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.schema(_text_schema(PAYMENT_COLUMNS)).json(path)
-    return _typed(raw, PAYMENT_SCHEMA)
