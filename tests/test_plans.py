@@ -42,3 +42,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_status_filter_reaches_the_scan(spark, small_dir):
     p = plan(jobs.monthly_revenue(spark, small_dir))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,completed)]" in p
+
+
+@pytest.mark.parametrize("name", ["grace_elapsed", "enrich_calendar"])
+def test_hot_customer_join_is_salted(spark, small_dir, name):
+    assert "_salt" in plan(getattr(jobs, name)(spark, small_dir))
