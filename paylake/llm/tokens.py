@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paylake.session import new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 1_000_000
 CHUNKS_AT_ONCE = 1000
 
 
@@ -103,7 +103,7 @@ def library_encoder(content: str, dtype: str = "<u4") -> Callable[[list[str]], l
         out: list[bytes] = []
         for at in range(0, len(chunks), CHUNKS_AT_ONCE):
             some = chunks[at : at + CHUNKS_AT_ONCE]
-            ids = np.array(tokenizer.encode(mark.join(some), add_special_tokens=False).ids, dtype)
+            ids = np.array(tokenizer.encode_batch_fast([mark.join(some)], add_special_tokens=False)[0].ids, dtype)
             cuts = np.flatnonzero(ids == separator)
             if len(cuts) != len(some) - 1:  # a chunk holds the special token's own text
                 out += encode_each(some)
