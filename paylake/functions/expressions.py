@@ -17,7 +17,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Timestamp text accepted from files and messages: date, 'T' or a blank, time and an
 # optional fraction of up to six digits, without a zone.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # How timestamps are written to text (CSV, JSON, messages): ISO 8601, six fraction digits.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

@@ -166,7 +166,7 @@ def most_delayed_payments(spark, data_dir):
 
 
 def receivables_aging(spark, data_dir):
-    return reports.receivables_aging(_payments(spark, data_dir), DEFAULT_AS_OF)
+    return reports.receivables_aging(quality.latest_payment_versions(_payments(spark, data_dir)), DEFAULT_AS_OF)
 
 
 def latest_payment_versions(spark, data_dir):

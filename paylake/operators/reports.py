@@ -209,7 +209,7 @@ def report_suite(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 # Overdue buckets of the receivables aging report: (label, first day, last day or None).
-AGING_BUCKETS = [("not_due", None, -1), ("1-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
+AGING_BUCKETS = [("not_due", None, -1), ("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
 
 
 def receivables_aging(payments: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -217,7 +217,8 @@ def receivables_aging(payments: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF)
 
     Days overdue are whole elapsed days from ``due_date`` to ``as_of`` (floored). Every
     bucket is present, with the count of open payments and their exact USD total (0.0
-    when none). One global aggregation; the output has five rows at any data size.
+    when none). Give it each payment's latest version, as re-exports would count twice and
+    payments settled since would still look open. One global aggregation; the output has five rows at any data size.
     """
     now = ntz_literal(as_of)
     open_rows = payments.where(F.col("paid_at").isNull() | (F.col("paid_at") > now))

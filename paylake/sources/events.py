@@ -26,9 +26,14 @@ def value_text(value: str | Column = "value") -> Column:
 
 
 def _as_object(text: Column) -> Column:
-    """The parsed JSON when the text is a JSON object, else NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\{"), parsed)
+    """The parsed JSON when the text is one JSON object and nothing else, otherwise NULL.
+
+    The parser stops at the end of the first value, so the text is parsed as the first
+    item of an array whose second and last item must be there.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _field(obj: Column, name: str) -> Column:

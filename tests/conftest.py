@@ -76,6 +76,3 @@ def edge_customers(spark):
     rows = [("c1", "Ada", "ada@example.com", created), ("c2", "Ben", "ben@example.com", created),
             ("c3", "Cy", "cy@example.com", created), ("c4", "Dee", "dee@example.com", created)]
     return spark.createDataFrame(rows, CUSTOMER_SCHEMA)
-
-
-EDGE_AS_OF = dt.datetime(2025, 3, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import EDGE_AS_OF
+from edge_dates import EDGE_AS_OF
 
 from paylake.operators import cashflow, churn, enrich, grace, metrics, profiles, reports
 

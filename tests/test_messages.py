@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 import datetime as dt
 import json
 import math
@@ -175,3 +176,12 @@ def test_generated_messages_match_brute_force(spark, texts):
                 continue  # non-text values in text fields: only strings are "as given"
             else:
                 assert g == w, (text, name, g, w)
+
+
+@pytest.mark.parametrize("tail", ["", " garbage", "}", '{"payment_id": "p2"}', ',"end"', '],["x"'])
+def test_message_must_be_one_object(spark, tail):
+    """Made-up messages: a good payment, then the same with text after its end."""
+    from paylake.sources.events import parse_payment_events
+
+    df = spark.createDataFrame([(bytearray(('{"payment_id": "p1"}' + tail).encode()),)], "value binary")
+    assert parse_payment_events(df).first()["payment_id"] == ("p1" if tail == "" else None)

@@ -94,6 +94,6 @@ def test_aging_buckets_cover_open_payments(spark, odd_dir):
     payments = load_payments(spark, f"{odd_dir}/payments.parquet")
     as_of = dt.datetime(2026, 1, 1)
     rows = reports.receivables_aging(payments, as_of).collect()
-    assert [r.bucket for r in rows] == ["not_due", "1-30", "31-60", "61-90", "90+"]
+    assert [r.bucket for r in rows] == ["not_due", "0-30", "31-60", "61-90", "90+"]
     open_count = payments.where(F.col("paid_at").isNull() | (F.col("paid_at") > F.lit("2026-01-01").cast("timestamp_ntz"))).count()
     assert sum(r.open_payments for r in rows) == open_count
