@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paylake.functions.rules import DEFAULT_RATE, USD_RATES
 
 MICROS_PER_DAY = 86_400_000_000
+LARGEST_EXACT = 1e15  # amounts from here on are added as doubles
 
 # Timestamp text accepted from files and messages: date, 'T' or a blank, time and an
 # optional fraction of up to six digits, without a zone.
@@ -94,9 +95,22 @@ def timestamp_text(ts: str | Column) -> Column:
     return F.date_format(col(ts), TIMESTAMP_TEXT_FORMAT)
 
 
+def sum_parts(x: str | Column, digits: int = 2) -> tuple[Column, Column]:
+    """Two sums of ``x``: exact for amounts that fit a decimal, as doubles for larger ones."""
+    x = col(x)
+    fits = F.abs(x) < F.lit(LARGEST_EXACT)
+    return F.sum(F.when(fits, x).cast(f"decimal({16 + digits},{digits})")), F.sum(F.when(~fits, x))
+
+
+def joined_sum(exact: str | Column, large: str | Column) -> Column:
+    """The sum that two ``sum_parts`` make; NULL if both are."""
+    exact, large = col(exact).cast("double"), col(large)
+    return F.coalesce(exact + large, exact, large)
+
+
 def money_sum(x: str | Column) -> Column:
     """Sum of cent amounts, exact and independent of row order; NULL if all are NULL."""
-    return F.sum(col(x).cast("decimal(18,2)")).cast("double")
+    return joined_sum(*sum_parts(x))
 
 
 def money_mean(x: str | Column) -> Column:
@@ -106,8 +120,7 @@ def money_mean(x: str | Column) -> Column:
 
 def exact_mean(x: str | Column) -> Column:
     """Mean of short decimals (up to six places), summed exactly as decimals."""
-    total = F.sum(col(x).cast("decimal(24,6)")).cast("double")
-    return F.try_divide(total, F.count(col(x)).cast("double"))
+    return F.try_divide(joined_sum(*sum_parts(x, 6)), F.count(col(x)).cast("double"))
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:

@@ -18,7 +18,8 @@ from paylake.operators import cashflow, churn, enrich, grace, metrics, profiles,
 from paylake.plans import batch
 from paylake.session import ensure_checkpoint_dir, new_work_dir
 from paylake.sources import events as ev
-from paylake.sources import files, store
+from paylake.sources import files
+from paylake.sources import store as published
 from paylake.sources.tables import load_table
 
 
@@ -33,11 +34,11 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "customers")
 
 
-def _per_customer(spark: SparkSession, payments: DataFrame, rules: str) -> tuple[DataFrame, list]:
+def _per_customer(spark: SparkSession, payments: DataFrame, rules: str) -> tuple[DataFrame, DataFrame | None]:
     """Per-customer metrics, checkpointed to shared storage, and the hot customers among them.
 
     The checkpoint cuts the lineage before the big join and makes reading the hot
-    customers (those holding over 1% of payments) a small job over stored metrics.
+    customers (those with more payments than a task should hold) a small job over stored metrics.
     """
     ensure_checkpoint_dir(spark)
     per_customer = metrics.metrics_for(payments, rules).checkpoint(eager=True)
@@ -54,6 +55,12 @@ def _enrich_calendar(spark: SparkSession, payments: DataFrame) -> DataFrame:
     return grace.enrich_calendar(payments, metrics=per_customer, hot_customers=hot)
 
 
+def _known_grace_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    payments = _payments(spark, data_dir)
+    per_customer, hot = _per_customer(spark, payments, "elapsed")
+    return reports.known_grace_payments(payments, per_customer, _customers(spark, data_dir), hot)
+
+
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment messages parsed as the bronze layer holds them."""
     return ev.parse_payment_events(load_table(spark, data_dir, "payment_events"))
@@ -154,7 +161,7 @@ def customer_delay_report(spark, data_dir):
 
 
 def late_after_grace(spark, data_dir):
-    return reports.late_after_grace(_grace_elapsed(spark, _payments(spark, data_dir)), _customers(spark, data_dir))
+    return reports.late_after_grace(_known_grace_payments(spark, data_dir))
 
 
 def payer_segments(spark, data_dir):
@@ -162,7 +169,7 @@ def payer_segments(spark, data_dir):
 
 
 def most_delayed_payments(spark, data_dir):
-    return reports.most_delayed_from_payments(_payments(spark, data_dir), _customers(spark, data_dir))
+    return reports.most_delayed_payments(_known_grace_payments(spark, data_dir))
 
 
 def receivables_aging(spark, data_dir):
@@ -178,6 +185,7 @@ def customer_overview(spark, data_dir):
 
 
 def orphan_payments(spark, data_dir):
+    ensure_checkpoint_dir(spark)
     return reports.orphan_payments(_payments(spark, data_dir), _customers(spark, data_dir))
 
 
@@ -194,30 +202,39 @@ def run_etl(spark, data_dir):
     return batch.run_etl(spark, _payments(spark, data_dir), _customers(spark, data_dir), out)
 
 
-def report_suite(spark, data_dir):
+def build_tables(spark, data_dir):
+    """Shape and totals of the six elapsed tables, which are built but not published."""
+    ensure_checkpoint_dir(spark)
+    return batch.summarize_tables(batch.build_tables(_payments(spark, data_dir), _customers(spark, data_dir)))
+
+
+def _published(spark: SparkSession, data_dir: str, label: str) -> str:
     ensure_checkpoint_dir(spark)
-    out = new_work_dir(spark, "reports")
+    out = new_work_dir(spark, label)
     batch.run_etl(spark, _payments(spark, data_dir), _customers(spark, data_dir), out)
-    return batch.run_reports(spark, out)
+    return out
+
+
+def report_suite(spark, data_dir, store: str | None = None):
+    """The seven reports over the tables published in ``store``; without it they are built first."""
+    return batch.run_reports(spark, store or _published(spark, data_dir, "reports"))
 
 
 def publish_tables(spark, data_dir):
     out = new_work_dir(spark, "publish")
     bundle = {"customers": _customers(spark, data_dir), "payments": _payments(spark, data_dir)}
-    return store.publish_tables(spark, bundle, out)
+    return published.publish_tables(spark, bundle, out)
 
 
-def run_sql(spark, data_dir, query: str | None = None):
-    """Spark SQL over the published elapsed tables; by default the monthly revenue report."""
-    ensure_checkpoint_dir(spark)
-    out = new_work_dir(spark, "sql")
-    batch.run_etl(spark, _payments(spark, data_dir), _customers(spark, data_dir), out)
+def run_sql(spark, data_dir, query: str | None = None, store: str | None = None):
+    """Spark SQL over the tables published in ``store``; by default the monthly revenue report."""
+    store = store or _published(spark, data_dir, "sql")
     query = query or (
         "SELECT date_format(paid_at, 'yyyy-MM') AS month, "
         "CAST(SUM(CAST(amount_usd AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue "
         "FROM payments WHERE status = 'completed' GROUP BY 1 ORDER BY 1 NULLS FIRST"
     )
-    return store.run_sql(spark, out, batch.ELAPSED_TABLES, query)
+    return published.run_sql(spark, store, batch.ELAPSED_TABLES, query)
 
 
 def write_csv(spark, data_dir):
@@ -260,8 +277,8 @@ def enriched_contract(spark, data_dir):
 
 def quarantine_payment_events(spark, data_dir):
     out = new_work_dir(spark, "quarantine")
-    _, quarantine = ev.write_routed_payment_events(load_table(spark, data_dir, "payment_events"), out)
-    return ev.read_quarantine(spark, quarantine)
+    ev.write_routed_payment_events(load_table(spark, data_dir, "payment_events"), out)
+    return ev.read_quarantine(spark, out)
 
 
 def upsert_customers(spark, data_dir):
@@ -294,9 +311,6 @@ def lake_profile_calendar(spark, data_dir):
     return profiles.profile_calendar(_bronze(spark, data_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-
-
 # Synthesis ----------------------------------------------------------------------------
 
 def synthesize_customers(spark, data_dir, n: int | None = None, seed: int = 42):

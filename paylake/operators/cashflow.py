@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.functions.expressions import amount_usd, money_sum
+from paylake.functions.expressions import amount_usd, joined_sum, money_sum, sum_parts
 from paylake.functions.rules import ROLLING_ROWS
 
 
 def _rolling_mean(total: str, order_col: F.Column, rows: int) -> F.Column:
     w = Window.orderBy(order_col).rowsBetween(-(rows - 1), Window.currentRow)
-    exact_sum = F.sum(F.col(total).cast("decimal(18,2)")).over(w).cast("double")
-    return F.try_divide(exact_sum, F.count(total).over(w).cast("double"))
+    window_sum = joined_sum(*[part.over(w) for part in sum_parts(total)])
+    return F.try_divide(window_sum, F.count(total).over(w).cast("double"))
 
 
 def daily_cashflow(payments: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:

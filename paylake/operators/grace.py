@@ -4,7 +4,7 @@ The mean comes from a per-customer aggregate joined back on ``customer_id``. The
 aggregate is one row per customer, so adaptive execution broadcasts it when its
 measured size is small. Otherwise a sort-merge join runs; customers passed as
 ``hot_customers`` (for example one with a third of the rows) have their payments
-salted over many tasks, and adaptive skew-join splitting applies on top.
+salted over many tasks (see ``operators.skew``).
 """
 
 from __future__ import annotations
@@ -28,8 +28,21 @@ GRACE_ELAPSED_COLUMNS = [
 ]
 
 
+def with_elapsed_grace(enriched: DataFrame, metrics: DataFrame, how: str = "left",
+                       hot_customers: DataFrame | None = None) -> DataFrame:
+    """Payments joined to their customers' ``metrics``, with grace days, due date and flag.
+
+    Other columns of ``metrics`` come along; an inner join keeps only its customers.
+    """
+    joined = salted_join(enriched, metrics.withColumnRenamed("avg_delay", "_mean_delay"), "customer_id", how, hot_customers)
+    grace = F.bround(F.coalesce(F.col("_mean_delay"), F.lit(0.0)), 0).cast("long")
+    custom_due = F.col("due_date") + F.make_dt_interval(grace.cast("int"))
+    return joined.withColumns({"grace_days": grace, "custom_due_date": custom_due}).withColumn(
+        "is_late_post_grace", F.coalesce(F.col("paid_at") > F.col("custom_due_date"), F.lit(False)))
+
+
 def grace_elapsed(payments: DataFrame, metrics: DataFrame | None = None,
-                  rates: dict[str, float] | None = None, hot_customers: list | None = None) -> DataFrame:
+                  rates: dict[str, float] | None = None, hot_customers: DataFrame | None = None) -> DataFrame:
     """Every payment with delay, USD amount, grace days and the post-grace flag.
 
     ``grace_days`` is the customer's mean elapsed delay rounded half to even (0 for a
@@ -40,14 +53,8 @@ def grace_elapsed(payments: DataFrame, metrics: DataFrame | None = None,
     enriched = enrich(payments, "elapsed", rates)
     if metrics is None:
         metrics = customer_metrics(enriched, "elapsed")
-    means = metrics.select("customer_id", F.col("avg_delay").alias("_mean_delay"))
-    joined = salted_join(enriched, means, "customer_id", "left", hot_customers or [])
-    grace = F.bround(F.coalesce(F.col("_mean_delay"), F.lit(0.0)), 0).cast("long")
-    custom_due = F.col("due_date") + F.make_dt_interval(grace.cast("int"))
-    out = joined.withColumns({"grace_days": grace, "custom_due_date": custom_due}).withColumn(
-        "is_late_post_grace", F.coalesce(F.col("paid_at") > F.col("custom_due_date"), F.lit(False))
-    )
-    return out.select(*GRACE_ELAPSED_COLUMNS)
+    means = metrics.select("customer_id", "avg_delay")
+    return with_elapsed_grace(enriched, means, "left", hot_customers).select(*GRACE_ELAPSED_COLUMNS)
 
 
 def with_calendar_grace(enriched_with_metrics: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def with_calendar_grace(enriched_with_metrics: DataFrame) -> DataFrame:
 
 
 def enrich_calendar(payments: DataFrame, rates: dict[str, float] | None = None,
-                    metrics: DataFrame | None = None, hot_customers: list | None = None) -> DataFrame:
+                    metrics: DataFrame | None = None, hot_customers: DataFrame | None = None) -> DataFrame:
     """Calendar enrichment of a bounded table: row columns, six metrics, grace.
 
     Payments without a customer drop out; metrics cover the customer's whole table.
@@ -69,7 +76,7 @@ def enrich_calendar(payments: DataFrame, rates: dict[str, float] | None = None,
     enriched = enrich(payments.where(F.col("customer_id").isNotNull()), "calendar", rates)
     if metrics is None:
         metrics = customer_metrics(enriched, "calendar")
-    joined = salted_join(enriched, metrics, "customer_id", "inner", hot_customers or [])
+    joined = salted_join(enriched, metrics, "customer_id", "inner", hot_customers)
     return with_calendar_grace(joined).select(*ENRICHED_CALENDAR_COLUMNS)
 
 

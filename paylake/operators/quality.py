@@ -1,9 +1,7 @@
 """Validation counts of the payment file.
 
-One pass: identical rows are first collapsed with their multiplicity (a grouping on
-every column, which also removes repeats before the join), the survivors are checked
-against the customer file, and a second grouping on ``payment_id`` counts repeated ids.
-All checks then come out of a single global aggregate.
+Checks of single rows, of customers and of repeats each aggregate the payments by
+themselves, so that only the search for repeated rows has to shuffle whole rows.
 """
 
 from __future__ import annotations
@@ -34,7 +32,7 @@ CHECKS = [
 def payment_quality_counts(raw_payments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per check with the number of offending rows (or ids).
 
-    Three branches over one scan, so only one of them moves whole rows:
+    Three branches, of which only one moves whole rows:
 
     * row-level checks: one global aggregation (partial sums, no shuffle of rows);
     * unknown customers: rows counted per customer_id first (one small row per
@@ -82,15 +80,14 @@ def latest_payment_versions(payments: DataFrame) -> DataFrame:
     A corrected re-export repeats a payment_id with a later ``paid_at`` (usually status
     'completed'); exact repeats are identical rows. The latest version has the latest
     ``paid_at`` (a missing one counts as earliest), then status exactly 'completed',
-    then the largest remaining columns. A single ``max`` over a struct keeps this a
+    then the largest remaining columns, one by one in table order. A single ``max`` over a struct keeps this a
     partial aggregation: no window over payment ids and no hot group.
     """
-    rest = [c for c in PAYMENT_COLUMNS if c not in ("payment_id", "paid_at", "status")]
+    rest = [c for c in PAYMENT_COLUMNS if c not in ("payment_id", "paid_at")]
     key = F.struct(
         F.col("paid_at").isNotNull().alias("_paid"),
         F.col("paid_at"),
         F.coalesce(F.col("status") == F.lit("completed"), F.lit(False)).alias("_completed"),
-        F.col("status"),
         *[F.col(c) for c in rest],
     )
     best = payments.groupBy("payment_id").agg(F.max(key).alias("_v"))

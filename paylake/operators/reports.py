@@ -22,35 +22,19 @@ from paylake.functions.rules import (
     TOP_LATE_PAYMENTS,
 )
 from paylake.operators.enrich import enrich
+from paylake.operators.grace import with_elapsed_grace
 from paylake.operators.metrics import metric_aggregates, with_late_ratio
 from paylake.operators.profiles import profile_elapsed_aggregates
+from paylake.operators.skew import hot_keys, salted_join
 
 
 def _names(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "name")
 
 
-def orphan_ids(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct non-NULL customer ids of ``rows`` that match no customer.
-
-    Found from the distinct ids (a partial aggregation, one row per customer), so it
-    is small whenever orphans are rare and adaptive execution can broadcast it.
-    """
-    paying = rows.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return paying.join(customers.select("customer_id"), "customer_id", "left_anti")
-
-
-def _top_known(candidates: DataFrame, customers: DataFrame, order: list, k: int, columns: list[str]) -> DataFrame:
-    """The top k candidates of known customers, with their names.
-
-    Unknown and NULL customers are removed first by an anti-join with the orphan ids,
-    so the limit applies after they drop out; the names are then joined to the k
-    winners only, instead of joining every candidate to the customer file.
-    """
-    known = (candidates.where(F.col("customer_id").isNotNull())
-             .join(orphan_ids(candidates, customers), "customer_id", "left_anti"))
-    top = known.orderBy(*order).limit(k)
-    return top.join(_names(customers), "customer_id", "inner").orderBy(*order).select(*columns)
+def _top_payments(named: DataFrame, k: int, order: list[str], columns: list[str]) -> DataFrame:
+    """The k payments with the longest delay, ties by the columns of ``order``."""
+    return named.orderBy(F.col("delay_days").desc(), *order).limit(k).select(*columns)
 
 
 def monthly_revenue(grace_payments: DataFrame) -> DataFrame:
@@ -64,8 +48,10 @@ def monthly_revenue(grace_payments: DataFrame) -> DataFrame:
 
 
 def top_customers(metrics: DataFrame, customers: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
-    return _top_known(metrics, customers, [F.col("total_paid_usd").desc(), F.col("customer_id").asc()], k,
-                      ["name", "total_paid_usd", "total_payments", "late_ratio"])
+    """The k known customers who paid the most; both sides have one row per customer."""
+    return (metrics.join(_names(customers), "customer_id")
+            .orderBy(F.col("total_paid_usd").desc(), F.col("customer_id").asc()).limit(k)
+            .select("name", "total_paid_usd", "total_payments", "late_ratio"))
 
 
 def churn_watchlist(churn: DataFrame, customers: DataFrame) -> DataFrame:
@@ -94,11 +80,26 @@ def customer_delay_report(metrics: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
-def late_after_grace(grace_payments: DataFrame, customers: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
-    order = [F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc()]
-    return _top_known(grace_payments.where(F.col("is_late_post_grace")), customers, order, k,
-                      ["payment_id", "name", "due_date", "paid_at", "delay_days", "grace_days",
-                       "custom_due_date", "is_late_post_grace"])
+def with_names(payments: DataFrame, customers: DataFrame, hot_customers: DataFrame | None = None) -> DataFrame:
+    """Payments of known customers, with the customer's name."""
+    return salted_join(payments, _names(customers), "customer_id", "inner", hot_customers)
+
+
+def known_grace_payments(payments: DataFrame, metrics: DataFrame, customers: DataFrame,
+                         hot_customers: DataFrame | None = None) -> DataFrame:
+    """Raw payments of known customers with grace columns and names, in one join of payments.
+
+    Names first meet the metrics, which have one row per customer.
+    """
+    known = metrics.select("customer_id", "avg_delay").join(_names(customers), "customer_id")
+    return with_elapsed_grace(enrich(payments, "elapsed"), known, "inner", hot_customers)
+
+
+def late_after_grace(named_payments: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
+    """The longest-delayed payments that are late even after the personal grace period."""
+    return _top_payments(named_payments.where(F.col("is_late_post_grace")), k, ["payment_id", "paid_at"],
+                         ["payment_id", "name", "due_date", "paid_at", "delay_days", "grace_days",
+                          "custom_due_date", "is_late_post_grace"])
 
 
 def payer_segments(metrics: DataFrame, on_time_max: int = ON_TIME_MAX_DELAY) -> DataFrame:
@@ -118,32 +119,10 @@ def payer_segments(metrics: DataFrame, on_time_max: int = ON_TIME_MAX_DELAY) ->
     )
 
 
-def _most_delayed_order() -> list:
-    return [F.col("delay_days").desc(), F.col("payment_id").asc(), F.col("paid_at").asc(), F.col("status").asc()]
-
-
-def most_delayed_payments(grace_payments: DataFrame, customers: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
-    return _top_known(grace_payments.where(F.col("delay_days") > 0), customers, _most_delayed_order(), k,
-                      ["payment_id", "name", "paid_at", "due_date", "delay_days", "grace_days", "status"])
-
-
-def most_delayed_from_payments(payments: DataFrame, customers: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
-    """``most_delayed_payments`` straight from raw payments, without a full grace join.
-
-    The order (delay, payment_id, paid_at, status) does not depend on grace, so the k
-    winners among payments of known customers are chosen first, and grace is then
-    computed only for the at most k customers involved (their mean delay still covers
-    all of their payments).
-    """
-    rows = enrich(payments.where(F.col("customer_id").isNotNull()), "elapsed")
-    known = rows.join(orphan_ids(rows, customers), "customer_id", "left_anti")
-    top = known.where(F.col("delay_days") > 0).orderBy(*_most_delayed_order()).limit(k)
-    chosen = top.select("customer_id").distinct()
-    grace_days = rows.join(chosen, "customer_id", "left_semi").groupBy("customer_id").agg(
-        F.bround(F.avg("delay_days"), 0).cast("long").alias("grace_days"))
-    with_grace = top.join(grace_days, "customer_id", "left")
-    return with_grace.join(_names(customers), "customer_id", "inner").orderBy(*_most_delayed_order()).select(
-        "payment_id", "name", "paid_at", "due_date", "delay_days", "grace_days", "status")
+def most_delayed_payments(named_payments: DataFrame, k: int = TOP_LATE_PAYMENTS) -> DataFrame:
+    """The payments of any status with the longest positive delay."""
+    return _top_payments(named_payments.where(F.col("delay_days") > 0), k, ["payment_id", "paid_at", "status"],
+                         ["payment_id", "name", "paid_at", "due_date", "delay_days", "grace_days", "status"])
 
 
 def customer_overview(payments: DataFrame, customers: DataFrame,
@@ -177,16 +156,13 @@ def customer_overview(payments: DataFrame, customers: DataFrame,
 def orphan_payments(payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Payments whose non-NULL customer_id matches no customer.
 
-    The orphan ids are found among the distinct payment customer ids (a partial
-    aggregation, one row per customer) and only then matched back to the payments.
-    Orphans are normally few, so adaptive execution broadcasts their ids (it measures
-    the size first) and the payment rows need no shuffle by customer.
+    Payments are counted per customer first. Only the customers that match nothing, which
+    are normally few, are then joined back to their payments, salted where they hold many.
     """
-    known = customers.select("customer_id")
-    paying = payments.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    orphan_ids = paying.join(known, "customer_id", "left_anti")
+    paying = payments.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    unknown = paying.join(customers.select("customer_id"), "customer_id", "left_anti").checkpoint(eager=True)
     return (
-        payments.join(orphan_ids, "customer_id", "left_semi")
+        salted_join(payments, unknown.select("customer_id"), "customer_id", "inner", hot_keys(unknown, "customer_id", "_n"))
         .select("payment_id", "customer_id", "due_date", nan_to_null("amount").alias("amount"),
                 "currency", "status")
     )
@@ -196,18 +172,18 @@ def report_suite(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven reports over a bundle of published elapsed tables."""
     payments, customers = tables["payments"], tables["customers"]
     metrics, churn = tables["metrics"], tables["churn"]
+    named = with_names(payments, customers, hot_keys(metrics, "customer_id", "total_payments"))
     return {
         "monthly_revenue": monthly_revenue(payments),
         "top_customers": top_customers(metrics, customers),
         "churn_watchlist": churn_watchlist(churn, customers),
         "customer_delay_report": customer_delay_report(metrics, customers),
-        "late_after_grace": late_after_grace(payments, customers),
+        "late_after_grace": late_after_grace(named),
         "payer_segments": payer_segments(metrics),
-        "most_delayed_payments": most_delayed_payments(payments, customers),
+        "most_delayed_payments": most_delayed_payments(named),
     }
 
 
-
 # Overdue buckets of the receivables aging report: (label, first day, last day or None).
 AGING_BUCKETS = [("not_due", None, -1), ("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
 
@@ -230,9 +206,9 @@ def receivables_aging(payments: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF)
             cond = cond & (days >= lo)
         if hi is not None:
             cond = cond & (days <= hi)
-        usd = F.when(cond, amount_usd("amount", "currency").cast("decimal(18,2)"))
+        usd = F.when(cond, amount_usd("amount", "currency"))
         aggs += [F.count_if(cond).alias(f"n_{label}"),
-                 F.coalesce(F.sum(usd).cast("double"), F.lit(0.0)).alias(f"usd_{label}")]
+                 F.coalesce(money_sum(usd), F.lit(0.0)).alias(f"usd_{label}")]
     wide = open_rows.agg(*aggs)
     stack = ", ".join(f"'{label}', {i}, `n_{label}`, `usd_{label}`" for i, (label, _, _) in enumerate(AGING_BUCKETS))
     return wide.selectExpr(f"stack({len(AGING_BUCKETS)}, {stack}) as (bucket, bucket_order, open_payments, open_usd)") \

@@ -1,15 +1,10 @@
 """Joins of a large table to a one-row-per-key table when a few keys are very large.
 
 A customer can hold a third of all payments. Joining payments to per-customer values
-then sends that customer's rows to one task. ``salted_join`` spreads the rows of the
-hot keys over ``salts`` partitions by a deterministic hash of each row (task retries
-recompute the same salt), and replicates only the hot keys' small-side rows once per
-salt. Cold keys join as usual with salt 0.
-
-``hot_keys`` reads the hot keys off the small side's per-key row counts: a key is hot
-when it holds more than ``fraction`` of all rows, so there are at most ``1/fraction``
-of them -- a size bound proven by counting, which is what lets the list travel as
-literals in the plan.
+then sends that customer's rows to one task. ``salted_join`` spreads such rows over as
+many tasks as their number asks for, by a deterministic hash of each row (task retries
+recompute the same salt), and repeats only the hot keys' small-side rows once per salt.
+Rows without a key match nothing and are spread by the same hash.
 """
 
 from __future__ import annotations
@@ -17,22 +12,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def hot_keys(per_key: DataFrame, key: str, count_col: str, fraction: float = 0.01) -> list:
-    """Keys holding more than ``fraction`` of all rows (at most ``1/fraction`` keys)."""
-    total = per_key.agg(F.sum(count_col)).collect()[0][0] or 0
-    limit = max(1.0, fraction * total)
-    rows = per_key.where(F.col(key).isNotNull() & (F.col(count_col) > F.lit(limit))).select(key).collect()
-    return [r[0] for r in rows]
-
-
-def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: list, salts: int = 32) -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of ``hot`` keys spread over ``salts`` tasks."""
-    if not hot:
-        return big.join(small, key, how)
-    hot_big = F.col(key).isin(*hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big.withColumn("_salt", F.when(hot_big, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    replicas = F.when(F.col(key).isin(*hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.withColumn("_salt", F.explode(replicas)).withColumn("_salt", F.col("_salt").cast("long"))
-    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+ROWS_PER_TASK = 1_000_000
+MOST_HOT_KEYS = 100_000
+
+
+def hot_keys(per_key: DataFrame, key: str, count_col: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """Keys with more rows than one task should hold, and over how many tasks to spread each.
+
+    None if there are none. On tables of more than ``MOST_HOT_KEYS * rows_per_task`` rows
+    a task's share grows with the table, so the result never has more than MOST_HOT_KEYS
+    rows and may be broadcast. ``per_key`` is read twice; store or checkpoint it first.
+    """
+    counted = per_key.where(F.col(key).isNotNull())
+    total, most = counted.agg(F.sum(count_col), F.max(count_col)).first()
+    share = max(rows_per_task, (total or 0) // MOST_HOT_KEYS)
+    if (most or 0) <= share:
+        return None
+    return counted.where(F.col(count_col) > share).select(key, F.ceil(F.col(count_col) / share).cast("int").alias("_salts"))
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFrame | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of ``hot`` keys, and of none, spread over tasks."""
+    if hot is None and how != "left":
+        return big.join(small, key, how)  # drops rows without a key before the shuffle
+    row_hash, salts = F.xxhash64(*big.columns), F.lit(1)
+    if hot is not None:
+        big, small = (df.join(F.broadcast(hot), key, "left") for df in (big, small))
+        salts = F.coalesce("_salts", F.lit(1))
+    salt = F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, salts))
+    repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts.cast("long") - 1))).drop("_salts")
+    return big.withColumn("_salt", salt).drop("_salts").join(repeated, [key, "_salt"], how).drop("_salt")

@@ -4,8 +4,8 @@ WITH p AS (SELECT payment_id, customer_id, due_date, paid_at, CASE WHEN isnan(am
 r AS (SELECT *, row_number() OVER (
         PARTITION BY payment_id
         ORDER BY paid_at IS NOT NULL DESC, paid_at DESC NULLS LAST, coalesce(status = 'completed', false) DESC,
-                 status DESC NULLS LAST, customer_id DESC NULLS LAST, due_date DESC NULLS LAST,
-                 amount DESC NULLS LAST, currency DESC NULLS LAST, channel DESC NULLS LAST,
+                 customer_id DESC NULLS LAST, due_date DESC NULLS LAST, amount DESC NULLS LAST,
+                 currency DESC NULLS LAST, status DESC NULLS LAST, channel DESC NULLS LAST,
                  created_at DESC NULLS LAST) AS k
       FROM p)
 SELECT payment_id, customer_id, due_date, paid_at, amount, currency, status, channel, created_at FROM r WHERE k = 1

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.functions.expressions import money_sum
 from paylake.functions.rules import DEFAULT_AS_OF
 from paylake.functions.schemas import CUSTOMER_COLUMNS
 from paylake.operators.cashflow import rolling_cashflow_elapsed
@@ -33,40 +35,51 @@ from paylake.sources.store import read_table, row_counts, write_table
 ELAPSED_TABLES = ["payments", "customers", "metrics", "churn", "profiles", "forecast"]
 
 
-def build_tables(payments: DataFrame, customers: DataFrame,
-                 as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The six elapsed tables as lazy frames sharing one enriched payments plan."""
-    enriched = grace_elapsed(payments)
+def build_tables(payments: DataFrame, customers: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
+                 keep: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The six elapsed tables under their names, derived from one enriched payments table.
+
+    ``keep(name, df)`` holds the metrics and the enriched payments, from which the others
+    derive, and returns what they read; by default it checkpoints them.
+    """
+    keep = keep or (lambda name, df: df.checkpoint(eager=True))
+    metrics = keep("metrics", customer_metrics(enrich(payments, "elapsed"), "elapsed"))
+    hot = hot_keys(metrics, "customer_id", "total_payments")
+    enriched = keep("payments", grace_elapsed(payments, metrics, hot_customers=hot))
     return {
         "payments": enriched,
-        "customers": customers,
-        "metrics": customer_metrics(enrich(payments, "elapsed"), "elapsed"),
+        "customers": customers.select(*CUSTOMER_COLUMNS),
+        "metrics": metrics,
         "churn": churn_elapsed(enriched, as_of),
         "profiles": profile_elapsed(enriched),
-        "forecast": rolling_cashflow_elapsed(payments),
+        "forecast": rolling_cashflow_elapsed(enriched),
     }
 
 
+def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per elapsed table: columns, rows, flagged rows and USD total (NULL where it has none)."""
+    flags = {"payments": "is_late_post_grace", "churn": "potential_churn"}
+    amounts = {"payments": "amount_usd", "metrics": "total_paid_usd", "forecast": "total_paid_usd"}
+    parts = []
+    for name, df in tables.items():
+        flagged = F.count_if(F.col(flags[name])) if name in flags else F.lit(None).cast("long")
+        total = F.coalesce(money_sum(amounts[name]), F.lit(0.0)) if name in amounts else F.lit(None).cast("double")
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), flagged.alias("flagged_rows"), total.alias("total_usd"))
+                     .select(F.lit(name).alias("table_name"), F.array(*map(F.lit, df.columns)).alias("column_names"),
+                             "row_count", "flagged_rows", "total_usd"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_etl(spark: SparkSession, payments: DataFrame, customers: DataFrame, store: str,
             as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build and replace the six stored elapsed tables; return stored row counts.
+    """Build and replace the six stored elapsed tables; return stored row counts."""
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, store, name)
+        return read_table(spark, store, name)
 
-    Order of work: metrics first; then the enriched payments, which join the stored
-    metrics; then churn, profiles and forecast from the stored payments.
-    """
-    metrics = customer_metrics(enrich(payments, "elapsed"), "elapsed")
-    write_table(metrics, store, "metrics")
-    metrics = read_table(spark, store, "metrics")
-    hot = hot_keys(metrics, "customer_id", "total_payments")
-    write_table(grace_elapsed(payments, metrics, hot_customers=hot), store, "payments")
-    stored = read_table(spark, store, "payments")
+    tables = build_tables(payments, customers, as_of, keep)
     # The remaining tables are independent: submit their writes as concurrent jobs.
-    derived = {
-        "customers": customers.select(*CUSTOMER_COLUMNS),
-        "churn": churn_elapsed(stored, as_of),
-        "profiles": profile_elapsed(stored),
-        "forecast": rolling_cashflow_elapsed(stored),
-    }
+    derived = {name: df for name, df in tables.items() if name not in ("metrics", "payments")}
     with ThreadPoolExecutor(max_workers=len(derived)) as pool:
         for done in [pool.submit(write_table, df, store, name) for name, df in derived.items()]:
             done.result()
@@ -97,7 +110,7 @@ def backfill_silver(spark: SparkSession, bronze_path: str, silver_path: str) ->
     """Re-enrich all of bronze under the calendar rules and replace silver in full.
 
     The per-customer metrics are checkpointed first; the join to them is salted for
-    customers holding over 1% of the payments.
+    customers with more payments than one task should hold.
     """
     bronze = spark.read.parquet(bronze_path)
     per_customer = customer_metrics(enrich(bronze, "calendar"), "calendar").checkpoint(eager=True)

@@ -9,12 +9,13 @@ message never stops a micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paylake.functions.expressions import TIMESTAMP_TEXT_PATTERN, nan_to_null, timestamp_text
 from paylake.functions.rules import PAYMENT_TOPIC
-from paylake.functions.schemas import CUSTOMER_COLUMNS, PAYMENT_COLUMNS, PAYMENT_TIMESTAMPS
+from paylake.functions.schemas import CUSTOMER_COLUMNS, EVENT_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TIMESTAMPS
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -25,13 +26,15 @@ def value_text(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-def _as_object(text: Column) -> Column:
-    """The parsed JSON when the text is one JSON object and nothing else, otherwise NULL.
+def _parsed(text: Column) -> Column:
+    """The text parsed as the first of two items of an array; the parser alone would ignore
+    whatever follows the first value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
 
-    The parser stops at the end of the first value, so the text is parsed as the first
-    item of an array whose second and last item must be there.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+
+def _as_object(text: Column, parsed: Column | None = None) -> Column:
+    """The parsed JSON when the text is one JSON object and nothing else, otherwise NULL."""
+    parsed = _parsed(text) if parsed is None else parsed
     alone = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
@@ -58,7 +61,8 @@ _OBJ = "_obj"
 
 def _with_object(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """Stage 1: the parsed JSON object of each message (NULL when not an object)."""
-    return df.select(*keep, text.alias("_text")).select(*keep, "_text", _as_object(F.col("_text")).alias(_OBJ))
+    parsed = df.select(*keep, text.alias("_text")).select(*keep, "_text", _parsed(F.col("_text")).alias("_parsed"))
+    return parsed.select(*keep, "_text", _as_object(F.col("_text"), F.col("_parsed")).alias(_OBJ))
 
 
 def _with_field_variants(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
@@ -95,7 +99,8 @@ def _parse(df: DataFrame, text: Column, names: list[str], timestamps: tuple[str,
            keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     staged = _with_field_variants(_with_object(df, text, keep), names, keep)
-    return staged.select(*keep, *[_typed(n, timestamps) for n in names])
+    # Filters on the fields stay above ``inline``, where they do not repeat the parse.
+    return staged.select(*keep, F.inline(F.array(F.struct(*[_typed(n, timestamps) for n in names]))))
 
 
 def parse_payment_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -159,18 +164,25 @@ def route_payment_events(events: DataFrame) -> DataFrame:
     )
 
 
-def write_routed_payment_events(events: DataFrame, root: str, mode: str = "append") -> tuple[str, str]:
+def write_routed_payment_events(events: DataFrame, root: str, mode: str = "append") -> str:
     """Write good messages to ``<root>/dest=bronze`` and bad ones to ``<root>/dest=quarantine``."""
     route_payment_events(events).write.mode(mode).partitionBy("dest").parquet(root)
-    return f"{root}/dest=bronze", f"{root}/dest=quarantine"
+    return root
+
+
+def _read_routed(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """Messages of one destination, which may have received none."""
+    position = [EVENT_SCHEMA[c] for c in ("topic", "partition", "offset")]
+    text = [StructField(c, StringType()) for c in ("value", "reason", "dest")]
+    return spark.read.schema(StructType(position + PAYMENT_SCHEMA.fields + text)).parquet(root).where(F.col("dest") == dest)
 
 
-def read_quarantine(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("topic", "partition", "offset", "value", "reason")
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return _read_routed(spark, root, "quarantine").select("topic", "partition", "offset", "value", "reason")
 
 
-def read_routed_bronze(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PAYMENT_COLUMNS)
+def read_routed_bronze(spark: SparkSession, root: str) -> DataFrame:
+    return _read_routed(spark, root, "bronze").select(*PAYMENT_COLUMNS)
 
 
 def encode_payment_events(payments: DataFrame, topic: str = PAYMENT_TOPIC) -> DataFrame:

@@ -37,8 +37,8 @@ def test_dispatchers_pick_the_rule_set(spark, small_dir):
 def test_routed_bronze_holds_the_good_messages(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/payment_events.parquet")
     root = tempfile.mkdtemp(prefix="paylake-api-")
-    bronze, quarantine = ev.write_routed_payment_events(events, root)
-    good = ev.read_routed_bronze(spark, bronze)
-    bad = ev.read_quarantine(spark, quarantine)
+    ev.write_routed_payment_events(events, root)
+    good = ev.read_routed_bronze(spark, root)
+    bad = ev.read_quarantine(spark, root)
     assert good.count() + bad.count() == events.count()
     assert bad.where(F.col("reason").isNull()).count() == 0

@@ -121,6 +121,7 @@ def test_cashflow_both_rules(edge_payments):
 
 def test_reports(edge_payments, edge_customers):
     g = grace.grace_elapsed(edge_payments)
+    named = reports.with_names(g, edge_customers)
     m = metrics.customer_metrics_elapsed(edge_payments)
     ch = churn.churn_elapsed(edge_payments, EDGE_AS_OF)
     assert [(r[0], round(r[1], 2)) for r in reports.monthly_revenue(g).collect()] == [
@@ -129,9 +130,9 @@ def test_reports(edge_payments, edge_customers):
     assert [tuple(r) for r in reports.churn_watchlist(ch, edge_customers).collect()] == [("Ada", 50, True)]
     assert [tuple(r) for r in reports.customer_delay_report(m, edge_customers).collect()] == [
         ("Ada", 3.5, 2, 1, 50.0), ("Ben", 0.33, 3, 1, 33.3), ("Cy", 0.0, 1, 0, 0.0)]
-    assert [r["payment_id"] for r in reports.late_after_grace(g, edge_customers).collect()] == ["p2", "p5", "p3"]
+    assert [r["payment_id"] for r in reports.late_after_grace(named).collect()] == ["p2", "p5", "p3"]
     assert [tuple(r) for r in reports.payer_segments(m).collect()] == [(1, 3, 0, 4, 25.0, 75.0, 0.0)]
-    assert [r["payment_id"] for r in reports.most_delayed_payments(g, edge_customers).collect()] == ["p2", "p5"]
+    assert [r["payment_id"] for r in reports.most_delayed_payments(named).collect()] == ["p2", "p5"]
 
 
 def test_overview_and_orphans(edge_payments, edge_customers):

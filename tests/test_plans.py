@@ -44,6 +44,10 @@ def test_status_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,completed)]" in p
 
 
-@pytest.mark.parametrize("name", ["grace_elapsed", "enrich_calendar"])
-def test_hot_customer_join_is_salted(spark, small_dir, name):
-    assert "_salt" in plan(getattr(jobs, name)(spark, small_dir))
+def test_payments_without_customer_are_spread(spark, small_dir):
+    assert "_salt" in plan(jobs.grace_elapsed(spark, small_dir))
+
+
+def test_messages_are_parsed_once(spark, small_dir):
+    optimized = jobs.enriched_contract(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("parseJson") == 1
