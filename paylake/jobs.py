@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.functions.rules import DEFAULT_AS_OF
 from paylake.functions.schemas import CUSTOMER_COLUMNS
-from paylake.operators import cashflow, churn, enrich, grace, metrics, profiles, quality, reports, skew
+from paylake.operators import customers as customer_tables
+from paylake.operators import cashflow, churn, enrich, grace, lateness, metrics, profiles, quality, reports, skew
 from paylake.plans import batch
 from paylake.session import ensure_checkpoint_dir, new_work_dir
 from paylake.sources import events as ev
@@ -237,6 +238,47 @@ def run_sql(spark, data_dir, query: str | None = None, store: str | None = None)
     return published.run_sql(spark, store, batch.ELAPSED_TABLES, query)
 
 
+def _latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return quality.latest_payment_versions(_payments(spark, data_dir)).checkpoint(eager=True)
+
+
+def deduplicated_reports(spark, data_dir):
+    """What the seven reports say of all exported rows, beside what they say of latest versions."""
+    latest, customers = _latest_versions(spark, data_dir), _customers(spark, data_dir)
+    return reports.compare_reports(batch.build_tables(_payments(spark, data_dir), customers),
+                                   batch.build_tables(latest, customers))
+
+
+def cashflow_forecast(spark, data_dir):
+    return cashflow.cashflow_forecast(_latest_versions(spark, data_dir), DEFAULT_AS_OF)
+
+
+def merge_payments(spark, data_dir):
+    """The payment table after merging the payment topic into it."""
+    out = new_work_dir(spark, "payment-table")
+    published.write_version(_payments(spark, data_dir), out, "payments")
+    return batch.merge_payments(spark, out, _bronze(spark, data_dir))
+
+
+def compact_bronze(spark, data_dir):
+    out = new_work_dir(spark, "compacted")
+    bronze = batch.write_bronze(load_table(spark, data_dir, "payment_events"), os.path.join(out, "bronze"))
+    return batch.compact_bronze(spark, bronze, os.path.join(out, "by-day"))
+
+
+def customer_snapshot_diff(spark, data_dir):
+    return customer_tables.customer_changes(ev.customers_from_json_arrays(
+        load_table(spark, data_dir, "customer_snapshots"), keep=["snapshot_id", "written_at"]))
+
+
+def stream_lateness(spark, data_dir):
+    ensure_checkpoint_dir(spark)
+    position = ["topic", "partition", "offset", "timestamp"]
+    parsed = ev.parse_payment_events(load_table(spark, data_dir, "payment_events"), keep=position)
+    return lateness.message_lateness(parsed.select(*position, "paid_at").checkpoint(eager=True))
+
+
 def write_csv(spark, data_dir):
     out = new_work_dir(spark, "csv")
     files.write_csv(_customers(spark, data_dir), out, CUSTOMER_COLUMNS)

@@ -7,11 +7,13 @@ partition stays small at any data size.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.functions.expressions import amount_usd, joined_sum, money_sum, sum_parts
-from paylake.functions.rules import ROLLING_ROWS
+from paylake.functions.expressions import amount_usd, floor_days, joined_sum, money_sum, ntz_literal, sum_parts
+from paylake.functions.rules import DEFAULT_AS_OF, ROLLING_ROWS
 
 
 def _rolling_mean(total: str, order_col: F.Column, rows: int) -> F.Column:
@@ -54,3 +56,22 @@ def rolling_cashflow(payments: DataFrame, rules: str = "elapsed", rows: int = RO
     if rules == "elapsed":
         return rolling_cashflow_elapsed(payments, rows)
     return rolling_cashflow_calendar(payments, rows)
+
+
+def cashflow_forecast(versions: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """USD expected per day from payments open at ``as_of``, each as late as its customer usually pays.
+
+    The usual delay is the customer's mean over payments made before, in whole days; 0
+    without any. Days already past are summed in one row with a NULL day. ``versions`` has
+    one row per payment and is read twice. Open payments are summed per customer and due
+    day before they meet the delays, so a customer with very many of them is no hot key.
+    """
+    now = ntz_literal(as_of)
+    is_open = F.coalesce(F.col("paid_at") >= now, F.lit(True))
+    usual = (versions.where(~is_open & F.col("customer_id").isNotNull()).groupBy("customer_id")
+             .agg(F.bround(F.avg(floor_days("due_date", "paid_at")), 0).cast("int").alias("usual")))
+    due = (versions.where(is_open).withColumn("usd", amount_usd())
+           .groupBy("customer_id", F.to_date("due_date").alias("due")).agg(F.count(F.lit(1)).alias("n"), money_sum("usd").alias("usd")))
+    day = F.date_add("due", F.coalesce("usual", F.lit(0)))
+    return (due.join(usual, "customer_id", "left").groupBy(F.when(day >= F.to_date(now), day).alias("day"))
+            .agg(F.sum("n").alias("expected_payments"), F.coalesce(money_sum("usd"), F.lit(0.0)).alias("expected_usd")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.schemas import CUSTOMER_COLUMNS
@@ -29,3 +29,17 @@ def merge_customers(current: DataFrame, parsed_events: DataFrame) -> DataFrame:
         "customer_id",
         *[F.when(has_update, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c) for c in CUSTOMER_COLUMNS[1:]],
     )
+
+
+def customer_changes(entries: DataFrame) -> DataFrame:
+    """Customers whose name or email differs from the nearest earlier saved list that holds them.
+
+    ``entries`` are list entries with their list's ``snapshot_id`` and ``written_at`` and
+    their ``position``; of a customer's entries in one list the last counts.
+    """
+    last = (entries.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "snapshot_id", "written_at")
+            .agg(F.max_by(F.struct("name", "email"), "position").alias("now")))
+    lists = Window.partitionBy("customer_id").orderBy("written_at", "snapshot_id")
+    return (last.withColumn("before", F.lag("now").over(lists)).where("before IS NOT NULL AND NOT (now <=> before)")
+            .select("customer_id", "snapshot_id", "written_at", F.col("before.name").alias("previous_name"), "now.name",
+                    F.col("before.email").alias("previous_email"), "now.email"))

@@ -9,9 +9,11 @@ a per-partition top-k followed by one small merge (``TakeOrderedAndProject``).
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from paylake.functions.expressions import amount_usd, floor_days, money_sum, nan_to_null, ntz_literal, percent
 from paylake.functions.rules import (
@@ -184,6 +186,34 @@ def report_suite(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+# What the values of each report belong to; payer_segments describes all customers at once.
+REPORT_ITEMS = {"monthly_revenue": "month", "top_customers": "name", "churn_watchlist": "name",
+                "customer_delay_report": "name", "late_after_grace": "payment_id", "most_delayed_payments": "payment_id"}
+
+
+def _report_values(tables: dict[str, DataFrame], version: str) -> DataFrame:
+    """Every number in the seven reports, with customers under their ids instead of names."""
+    ids = tables["customers"].select("customer_id", F.col("customer_id").alias("name"))
+    parts = []
+    for report, df in report_suite({**tables, "customers": ids}).items():
+        numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+        item = F.col(REPORT_ITEMS[report]) if report in REPORT_ITEMS else F.lit(None).cast("string")
+        pairs = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]
+        parts.append(df.select(F.lit(report).alias("report"), item.alias("item"), F.inline(F.array(*pairs))))
+    return reduce(DataFrame.unionByName, parts).withColumn("version", F.lit(version))
+
+
+def compare_reports(as_exported: dict[str, DataFrame], latest_version: dict[str, DataFrame]) -> DataFrame:
+    """The seven reports over two bundles of elapsed tables side by side, one row per number.
+
+    A value is NULL where that bundle's report lacks the item. A payment listed twice
+    shows its largest values.
+    """
+    values = _report_values(as_exported, "as_exported").unionByName(_report_values(latest_version, "latest_version"))
+    return values.groupBy("report", "item", "measure").agg(
+        *[F.max(F.when(F.col("version") == v, F.col("value"))).alias(v) for v in ("as_exported", "latest_version")])
+
+
 # Overdue buckets of the receivables aging report: (label, first day, last day or None).
 AGING_BUCKETS = [("not_due", None, -1), ("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
 

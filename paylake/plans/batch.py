@@ -16,10 +16,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from paylake.functions.expressions import money_sum
 from paylake.functions.rules import DEFAULT_AS_OF
-from paylake.functions.schemas import CUSTOMER_COLUMNS
+from paylake.functions.schemas import CUSTOMER_COLUMNS, PAYMENT_SCHEMA
 from paylake.operators.cashflow import rolling_cashflow_elapsed
 from paylake.operators.churn import churn_elapsed
 from paylake.operators.customers import merge_customers
@@ -27,10 +28,11 @@ from paylake.operators.enrich import enrich
 from paylake.operators.grace import enrich_calendar, grace_elapsed
 from paylake.operators.metrics import customer_metrics
 from paylake.operators.profiles import profile_elapsed
+from paylake.operators.quality import latest_payment_versions
 from paylake.operators.reports import report_suite
 from paylake.operators.skew import hot_keys
 from paylake.sources.events import parse_payment_events
-from paylake.sources.store import read_table, row_counts, write_table
+from paylake.sources.store import read_table, read_version, row_counts, write_table, write_version
 
 ELAPSED_TABLES = ["payments", "customers", "metrics", "churn", "profiles", "forecast"]
 
@@ -156,3 +158,27 @@ def upsert_customers(spark: SparkSession, store: str, parsed_events: DataFrame,
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path))
     return spark.read.parquet(path).select(*CUSTOMER_COLUMNS)
+
+
+def merge_payments(spark: SparkSession, store: str, parsed_events: DataFrame, name: str = "payments") -> DataFrame:
+    """Bring a stored payment table up to date with streamed payments, one row per payment.
+
+    Each payment keeps its latest version, stored or streamed. The result becomes a new
+    version of the table, so merging the same messages again changes nothing.
+    """
+    announced = parsed_events.where(F.col("payment_id").isNotNull())
+    write_version(latest_payment_versions(read_version(spark, store, name).unionByName(announced)), store, name)
+    return read_version(spark, store, name)
+
+
+def compact_bronze(spark: SparkSession, bronze: str, compacted: str) -> DataFrame:
+    """Rewrite bronze's small files as a layer partitioned by the year, month and day of payment.
+
+    Rows are range-partitioned by payment time, so each task writes few days and a day or
+    the unpaid rows, however many, are shared by several tasks.
+    """
+    paid = {part: getattr(F, part)("paid_at") for part in ("year", "month", "day")}
+    (spark.read.schema(PAYMENT_SCHEMA).parquet(bronze).repartitionByRange("paid_at", "payment_id").withColumns(paid)
+     .write.mode("overwrite").partitionBy(*paid).parquet(compacted))
+    schema = StructType(PAYMENT_SCHEMA.fields + [StructField(part, IntegerType()) for part in paid])
+    return spark.read.schema(schema).parquet(compacted)

@@ -219,16 +219,19 @@ def send_payment_events(payments: DataFrame, *, topic: str = PAYMENT_TOPIC,
         raise ValueError("give kafka_options or path")
 
 
-def customers_from_json_arrays(documents: DataFrame, body: str = "body") -> DataFrame:
+def customers_from_json_arrays(documents: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Customer rows from documents that each hold a JSON array of customer objects.
 
     One row per array element, repeats kept; ``\\uXXXX`` escapes decode to the same
-    text as raw Unicode; ``created_at`` only from text of the accepted form.
+    text as raw Unicode; ``created_at`` only from text of the accepted form. ``keep`` names
+    document columns to carry along in front, followed by each element's ``position``.
     """
-    elements = documents.select(F.explode(F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")).alias("obj"))
+    keep = keep or []
+    elements = documents.select(*keep, F.posexplode(F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")).alias("position", "obj"))
     return elements.select(
+        *keep, "position",
         _text_field(F.col("obj"), "customer_id").alias("customer_id"),
         _text_field(F.col("obj"), "name").alias("name"),
         _text_field(F.col("obj"), "email").alias("email"),
         _typed_timestamp(_field(F.col("obj"), "created_at")).alias("created_at"),
-    ).select(*CUSTOMER_COLUMNS)
+    ).select(*keep, *(["position"] if keep else []), *CUSTOMER_COLUMNS)

@@ -19,6 +19,7 @@ from paylake.functions.schemas import (
     PAYMENT_COLUMNS,
     PAYMENT_SCHEMA,
 )
+from paylake.sources.store import path_exists
 
 # RFC 4180 quoting (a quote inside a value is doubled); NULL is an empty field and an
 # empty string is a quoted empty field, so the two stay apart.
@@ -68,12 +69,38 @@ def read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
                         for c in raw.columns])
 
 
-def read_customers_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    return _typed(read_text_csv(spark, path, multi_line), CUSTOMER_SCHEMA)
+def _read_typed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool, missing_ok: bool) -> DataFrame:
+    if missing_ok and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return _typed(read_text_csv(spark, path, multi_line), schema)
 
 
-def read_payments_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    return _typed(read_text_csv(spark, path, multi_line), PAYMENT_SCHEMA)
+def read_customers_csv(spark: SparkSession, path: str, multi_line: bool = False, missing_ok: bool = False) -> DataFrame:
+    """Typed customers; with ``missing_ok`` a file that is not there yet counts as empty."""
+    return _read_typed_csv(spark, path, CUSTOMER_SCHEMA, multi_line, missing_ok)
+
+
+def read_payments_csv(spark: SparkSession, path: str, multi_line: bool = False, missing_ok: bool = False) -> DataFrame:
+    """Typed payments; with ``missing_ok`` a file that is not there yet counts as empty."""
+    return _read_typed_csv(spark, path, PAYMENT_SCHEMA, multi_line, missing_ok)
+
+
+def load_payment_files(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The payments of all expected files as one typed table, and what each file held.
+
+    ``paths`` maps a month, or any other label, to its file. A missing file adds no rows.
+    The report has ``month``, ``file_found``, ``row_count`` and the latest ``last_paid_at``.
+    """
+    found = {month: path_exists(spark, path) for month, path in paths.items()}
+    labelled = spark.createDataFrame([], PAYMENT_SCHEMA).withColumn("month", F.lit(""))
+    for month, path in paths.items():
+        if found[month]:
+            labelled = labelled.unionByName(read_payments_csv(spark, path).withColumn("month", F.lit(month)))
+    held = labelled.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"), F.max("paid_at").alias("last_paid_at"))
+    expected = spark.createDataFrame(list(found.items()), "month string, file_found boolean")
+    report = expected.join(held, "month", "left").select(
+        "month", "file_found", F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count"), "last_paid_at")
+    return labelled.drop("month"), report
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None,

@@ -17,6 +17,17 @@ def stored_path(store: str, name: str) -> str:
     return os.path.join(store, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists; resolving a file relation lists it without running a job."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+
+
 def write_table(df: DataFrame, store: str, name: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> str:
     path = stored_path(store, name)
@@ -31,6 +42,28 @@ def read_table(spark: SparkSession, store: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(stored_path(store, name))
 
 
+def _latest_version(spark: SparkSession, store: str, name: str) -> int:
+    log = stored_path(store, f"{name}_versions")
+    return spark.read.parquet(log).agg(F.max("version")).first()[0] if path_exists(spark, log) else 0
+
+
+def write_version(df: DataFrame, store: str, name: str) -> None:
+    """Write a new version of a table beside the old ones, then make it the one that is read.
+
+    ``df`` may read the version before. A crash leaves that one in force, and the next
+    attempt replaces what the crashed one wrote.
+    """
+    spark = df.sparkSession
+    version = _latest_version(spark, store, name) + 1
+    write_table(df, stored_path(store, name), f"version={version}")
+    (spark.range(version, version + 1, numPartitions=1).withColumnRenamed("id", "version")
+     .write.mode("append").parquet(stored_path(store, f"{name}_versions")))
+
+
+def read_version(spark: SparkSession, store: str, name: str) -> DataFrame:
+    return read_table(spark, stored_path(store, name), f"version={_latest_version(spark, store, name)}")
+
+
 def row_counts(spark: SparkSession, store: str, names: list[str], fmt: str = "parquet") -> DataFrame:
     """``(table_name, row_count)`` per stored table, counted from storage."""
     parts = [
