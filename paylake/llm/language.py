@@ -24,6 +24,7 @@ SAMPLE_ROWS = 3000  # labelled texts that the model is fitted on, over all langu
 LANGUAGES = 200  # the most frequent labels that are learned
 LANDMARKS = 96
 RIDGE = 1e-2
+TEXTS_AT_ONCE = 64  # their flags take FEATURES numbers each
 UNKNOWN = "und"
 
 # Everything in ASCII but letters becomes a blank.
@@ -105,7 +106,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
 
     def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, TEXTS_AT_ONCE):
             found = [(t, lang) for t, lang in zip(part["text"].to_pylist(), part["lang"].to_pylist()) if has_letter(t)]
             flags = np.packbits(presence([t for t, _ in found]), axis=1)
             yield pa.record_batch([pa.array([lang for _, lang in found], pa.string()),
@@ -127,7 +128,7 @@ def predict(documents: DataFrame, model: LanguageModel, keep_text: bool = False)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for part in slices(batches):
+        for part in slices(batches, TEXTS_AT_ONCE):
             texts = part["text"].to_pylist()
             known = np.array([has_letter(t) and bool(model.languages) for t in texts], bool)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
