@@ -105,7 +105,8 @@ def test_mix_meets_targets(spark, documents):
     assert mixing.mix_sources(mixing.document_sizes(documents.limit(0))).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(documents):
+def all_pairs(documents):
+    """``doc_id``, number of shingles and smallest linked ``doc_id``, from comparing all texts."""
     sets = {}
     for r in documents.collect():
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(r.text or "")]
@@ -120,11 +121,28 @@ def test_near_duplicates_equal_all_pairs(documents):
                     root[a] = root[b] = min(root[a], root[b])
         if root == before:
             break
-    got = {(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.near_duplicates(documents).collect()}
-    assert got == {(i, len(s), root[i]) for i, s in sets.items()}
+    return {(i, len(s), root[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_equal_all_pairs(documents):
+    assert {tuple(r) for r in jaccard.near_duplicates(documents).collect()} == all_pairs(documents)
     assert jaccard.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_a_passage_that_many_share(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "FREQUENT", 3)
+    draw = random.Random(5)
+    words = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passage, rows = words(60), []
+    for own in [0, 2, 4, 6, 9, 12, 15, 18, 30, 45, 60, 90, 150]:
+        text = words(own // 2) + passage + words(own - own // 2)
+        rows += [" ".join(text), " ".join(text[:-1] + words(1))][: 1 + (own % 3 == 0)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    want = all_pairs(table)
+    assert 3 < len({root for _, _, root in want}) < len(rows)
+    assert {tuple(r) for r in jaccard.near_duplicates(table).collect()} == want
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(3)
     parts = {"x": ["the", "ing", "er", "and"], "y": ["ñó", "qué", "los", "ción"]}
