@@ -15,6 +15,15 @@ from paylake.llm.tokens import stored, tokenizer_json
 from paylake.sources.tables import load_table
 
 BROADCAST_IDS = 2_000_000
+TEXTS_AT_ONCE = 256
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Sends few rows at a time to Python, for the rest of the session.
+
+    Rows hold whole texts, and an executor keeps several batches outside its heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,6 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     The model learns from the labels that the documents bring.
     """
+    _small_batches(spark)
     predicted = language.predict(docs, language.train(docs.select("text", "lang")), keep_text=True)
     return (predicted.filter(F.col("lang_pred") != language.UNKNOWN)
             .withColumn("lang", F.col("lang_pred")).select(docs.columns))
@@ -29,6 +39,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
+    _small_batches(spark)
     groups = jaccard.near_duplicates(docs)
     dropped = stored(groups.filter("doc_id <> component_id").select("doc_id"), "dropped")
     if dropped.count() <= BROADCAST_IDS:  # else the texts are shuffled to meet the ids
@@ -45,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces the text by its token ids."""
+    _small_batches(spark)
     return bpe.encode_documents(docs, tokenizer_json())
 
 
