@@ -66,7 +66,10 @@ def _scaled(flags: np.ndarray) -> np.ndarray:
 
 
 def _kernel(flags: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    return _scaled(flags) @ landmarks
+    out = np.empty((len(flags), landmarks.shape[1]), np.float32)
+    for at in range(0, len(flags), TEXTS_AT_ONCE):
+        out[at : at + TEXTS_AT_ONCE] = _scaled(flags[at : at + TEXTS_AT_ONCE]) @ landmarks
+    return out
 
 
 def fit_model(flags: np.ndarray, labels: list[str]) -> LanguageModel:
