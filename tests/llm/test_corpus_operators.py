@@ -129,6 +129,18 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert jaccard.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_through_a_middle_text(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "EARLY", 0)
+    rows = []  # of each length a text with another end, the text itself, and it with another start
+    for n in range(11, 101):
+        text, other, k = [f"t{n}w{i}" for i in range(n)], [f"t{n}v{i}" for i in range(n)], (n - 4) // 7
+        rows += [" ".join(t) for t in (text[:-k] + other[-k:], text, other[:k] + text[k:])]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    want = all_pairs(table)
+    assert len({root for _, _, root in want}) == 90
+    assert {tuple(r) for r in jaccard.near_duplicates(table).collect()} == want
+
+
 def test_near_duplicates_with_a_passage_that_many_share(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "FREQUENT", 3)
     draw = random.Random(5)
