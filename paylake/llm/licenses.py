@@ -84,12 +84,13 @@ def words_of(text: Column) -> Column:
 
 
 def word_windows(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``paragraph`` (line number from 0) and ``words`` of each window.
+    """``doc_id``, ``paragraph`` (number from 0) and ``words`` of each window.
 
-    Windows overlap, so that a notice in a long paragraph lies whole in one of them.
+    Blank lines part paragraphs, so a notice may be wrapped over lines. Windows overlap, so
+    that most of a notice in a long paragraph lies in one of them.
     """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "line"))
-    worded = lines.select("doc_id", "paragraph", words_of(F.col("line")).alias("all")).filter(F.size("all") > 0)
+    parts = documents.select("doc_id", F.posexplode(F.split("text", r"\n\s*\n")).alias("paragraph", "part"))
+    worded = parts.select("doc_id", "paragraph", words_of(F.col("part")).alias("all")).filter(F.size("all") > 0)
     last = F.greatest(F.size("all") - F.lit(WINDOW_WORDS - STEP_WORDS), F.lit(1)) - 1
     return worded.select("doc_id", "paragraph", F.explode(F.transform(
         F.sequence(F.lit(0), last, F.lit(STEP_WORDS)), lambda at: F.slice("all", at + 1, WINDOW_WORDS))).alias("words"))

@@ -168,10 +168,13 @@ def test_languages_are_told_apart(spark):
 
 def test_licences_are_found(spark):
     noise = [(i, f"word{i} and other things of no note\nsecond line {i}") for i in range(40)]
-    rows = noise + [(100, "intro text\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, None), (103, "")]
+    rows = noise + [(100, "intro text\n\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, None), (103, ""),
+                    (104, "# This program is free software: you can redistribute it and/or modify\r\n# it under the terms of the GNU General Public License as published by\r\n"
+                          "# the Free Software Foundation, either version 3 of the License, or\r\n# (at your option) any later version.\r\n\r\nimport os"),
+                    (105, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {(r.doc_id, r.paragraph, r.license) for r in licenses.scan(table, licenses.train(table)).collect()}
-    assert got == {(100, 1, "mit"), (101, 0, "apache")}
+    assert got == {(100, 1, "mit"), (101, 0, "apache"), (104, 0, "gpl"), (105, 0, "bsd")}
 
 
 def test_chats_read_back(spark):
