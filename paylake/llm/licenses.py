@@ -1,8 +1,8 @@
 """Licence scans: which licence notices stand in which paragraphs, in Spark functions alone.
 
 Paragraphs are cut into windows of words. A sparse logistic regression over word n-grams
-assigns each window to a licence family or to none, a second one turns its odds into a
-calibrated probability, and what is left is compared with the family's template notices.
+tells windows of the licence families from others, a second one turns its odds into a
+calibrated probability, and what is left is compared with all families' template notices.
 """
 
 from __future__ import annotations
@@ -150,6 +150,12 @@ def train(documents: DataFrame) -> LicenseModel:
     return LicenseModel(features, families, calibration)
 
 
+def _pairs(words: Column) -> Column:
+    """The distinct pairs of neighbouring words."""
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
+                                       lambda a, b: F.concat_ws(" ", a, b)))
+
+
 def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per licence family found in a paragraph.
 
@@ -159,16 +165,17 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """
     scored = model.families.transform(model.features.transform(word_windows(documents)))
     slope, offset = float(model.calibration.coefficients[0]), float(model.calibration.intercept)
-    families = F.slice(vector_to_array("probability"), 2, len(FAMILIES))
     found = scored.select(
-        "doc_id", "paragraph", "words", (F.array_position(families, F.array_max(families))).cast("double").alias("label"),
-        (1 / (1 + F.exp(-(_odds(F.col("probability")) * slope + offset)))).alias("probability"),
-    ).filter(F.col("probability") >= LEAST_PROBABILITY)
-    pairs = lambda words: F.array_distinct(F.zip_with(
-        F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
-    confirmed = (found.filter(F.size("words") > 1).join(F.broadcast(_notices(documents.sparkSession)), "label")
-                 .withColumn("similarity", F.size(F.array_intersect(pairs(F.col("words")), pairs(F.col("notice"))))
-                             / F.size(pairs(F.col("notice"))))
-                 .filter(F.col("similarity") >= LEAST_SIMILARITY))
-    return (confirmed.groupBy("doc_id", "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("label").cast("int")).alias("license"))
-            .agg(F.max("probability").alias("probability"), F.max("similarity").alias("similarity")))
+        "doc_id", "paragraph", "words", (1 / (1 + F.exp(-(_odds(F.col("probability")) * slope + offset)))).alias("probability"),
+    ).filter((F.col("probability") >= LEAST_PROBABILITY) & (F.size("words") > 1))
+    templates = _notices(documents.sparkSession).select(F.struct(
+        F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("label").cast("int")).alias("license"),
+        _pairs(F.col("notice")).alias("pairs")).alias("template")).agg(F.collect_list("template").alias("templates"))
+    compared = (found.withColumn("pairs", _pairs(F.col("words"))).crossJoin(F.broadcast(templates))  # one row
+                .withColumn("matches", F.transform("templates", lambda t: F.struct(
+                    t["license"].alias("license"),
+                    (F.size(F.array_intersect(F.col("pairs"), t["pairs"])) / F.size(t["pairs"])).alias("similarity")))))
+    confirmed = F.filter("matches", lambda m: m["similarity"] >= LEAST_SIMILARITY)
+    return (compared.select("doc_id", "paragraph", "probability", F.explode(confirmed).alias("match"))
+            .groupBy("doc_id", "paragraph", F.col("match.license").alias("license"))
+            .agg(F.max("probability").alias("probability"), F.max("match.similarity").alias("similarity")))
