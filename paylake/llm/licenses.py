@@ -63,8 +63,24 @@ NOTICES = {
         "This work has been dedicated to the public domain.",
     ),
 }
+# What a text must say, in lower-case words, to be a notice of the family: its licence's name or own first words.
+NAMES = {
+    "apache": r"apache (software )?(licen[sc]e|2\.0)",
+    "bsd": r"bsd|redistribution and use in source",
+    "cc-by": r"cc[ -]by(-\d\.\d)?|commons attribution( \d\.\d| international| licen[sc]e)",
+    "cc-by-nc": r"(cc[ -])?by-nc(-\d\.\d)?|attribution-noncommercial",
+    "cc-by-sa": r"(cc[ -])?by-sa(-\d\.\d)?|attribution-sharealike",
+    "gpl": r"gnu general public|(gnu )?gpl",
+    "lgpl": r"gnu lesser general public|(gnu )?lgpl",
+    "mit": r"mit licen[sc]ed?|permission is hereby granted free of charge",
+    "mpl": r"mozilla public|mpl",
+    "public-domain": r"public domain|cc0",
+}
+UNKNOWN = "unknown"  # a notice of none of the families
+TELLING = ("license", "licensed", "licence", "licenced", "copyright", "permission", "redistribution", "cc0")
 FAMILIES = tuple(sorted(NOTICES))  # class 0 is no licence, class i the i-th family
 WINDOW_WORDS, STEP_WORDS = 48, 32
+MARGIN_WORDS = 24  # on both sides of a window, no fewer than a template has: notices that it cuts are compared whole
 NGRAM_FEATURES = 1 << 13
 OTHER_ROWS = 4000  # paragraphs of the corpus that the model learns as no licence, about
 LEAST_PROBABILITY = 0.5
@@ -86,14 +102,19 @@ def words_of(text: Column) -> Column:
 def word_windows(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (number from 0) and ``words`` of each window.
 
+    ``around`` has up to MARGIN_WORDS more words on both sides.
+
     Blank lines part paragraphs, so a notice may be wrapped over lines. Windows overlap, so
     that most of a notice in a long paragraph lies in one of them.
     """
     parts = documents.select("doc_id", F.posexplode(F.split("text", r"\n\s*\n")).alias("paragraph", "part"))
     worded = parts.select("doc_id", "paragraph", words_of(F.col("part")).alias("all")).filter(F.size("all") > 0)
     last = F.greatest(F.size("all") - F.lit(WINDOW_WORDS - STEP_WORDS), F.lit(1)) - 1
-    return worded.select("doc_id", "paragraph", F.explode(F.transform(
-        F.sequence(F.lit(0), last, F.lit(STEP_WORDS)), lambda at: F.slice("all", at + 1, WINDOW_WORDS))).alias("words"))
+    first = lambda at: F.greatest(at - MARGIN_WORDS, F.lit(0))
+    return worded.select("doc_id", "paragraph", F.inline(F.transform(
+        F.sequence(F.lit(0), last, F.lit(STEP_WORDS)), lambda at: F.struct(
+            F.slice("all", at + 1, WINDOW_WORDS).alias("words"),
+            F.slice("all", first(at) + 1, at - first(at) + WINDOW_WORDS + MARGIN_WORDS).alias("around")))))
 
 
 def _ngram_features() -> PipelineModel:
@@ -127,8 +148,7 @@ def train(documents: DataFrame) -> LicenseModel:
     notices = _notices(spark).cache()
     windows = documents.filter(F.length("text") > 0).count() * 10
     drawn = F.pmod(F.xxhash64("words"), F.lit(1 << 30)) < int(min(1.0, OTHER_ROWS / max(windows, 1)) * (1 << 30))
-    telling = F.array(*[F.lit(w) for w in ("license", "licensed", "licence", "licenced", "copyright", "permission", "redistribution", "cc0")])
-    other = word_windows(documents).filter(drawn & ~F.arrays_overlap("words", telling)).select("words").cache()
+    other = word_windows(documents).filter(drawn & ~F.arrays_overlap("words", F.array(*map(F.lit, TELLING)))).select("words").cache()
     around = other.select("words", F.pmod(F.xxhash64("words"), F.lit(40)).alias("nth")).groupBy("nth").agg(F.min("words").alias("near"))
     alone = notices.select("label", F.col("notice").alias("words"))
     cut = notices.select("label", F.explode(F.array(
@@ -157,7 +177,7 @@ def _pairs(words: Column) -> Column:
 
 
 def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row per licence family found in a paragraph.
+    """One row per licence family found in a paragraph, or ``unknown`` for a notice of no family.
 
     Returns ``doc_id``, ``paragraph``, ``license``, the calibrated ``probability`` that the
     paragraph holds a notice, and ``similarity``: the share of the closest template's word
@@ -166,16 +186,22 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
     scored = model.families.transform(model.features.transform(word_windows(documents)))
     slope, offset = float(model.calibration.coefficients[0]), float(model.calibration.intercept)
     found = scored.select(
-        "doc_id", "paragraph", "words", (1 / (1 + F.exp(-(_odds(F.col("probability")) * slope + offset)))).alias("probability"),
+        "doc_id", "paragraph", "words", "around", (1 / (1 + F.exp(-(_odds(F.col("probability")) * slope + offset)))).alias("probability"),
     ).filter((F.col("probability") >= LEAST_PROBABILITY) & (F.size("words") > 1))
+    of_family = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("label").cast("int"))
     templates = _notices(documents.sparkSession).select(F.struct(
-        F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("label").cast("int")).alias("license"),
+        of_family(FAMILIES).alias("license"), of_family([rf"\b(?<![-.])({NAMES[f]})(?![-.\w])" for f in FAMILIES]).alias("name"),
         _pairs(F.col("notice")).alias("pairs")).alias("template")).agg(F.collect_list("template").alias("templates"))
-    compared = (found.withColumn("pairs", _pairs(F.col("words"))).crossJoin(F.broadcast(templates))  # one row
+    compared = (found.withColumn("pairs", _pairs(F.col("around"))).withColumn("said", F.concat_ws(" ", "around"))
+                .crossJoin(F.broadcast(templates))  # one row
                 .withColumn("matches", F.transform("templates", lambda t: F.struct(
                     t["license"].alias("license"),
-                    (F.size(F.array_intersect(F.col("pairs"), t["pairs"])) / F.size(t["pairs"])).alias("similarity")))))
-    confirmed = F.filter("matches", lambda m: m["similarity"] >= LEAST_SIMILARITY)
-    return (compared.select("doc_id", "paragraph", "probability", F.explode(confirmed).alias("match"))
+                    (F.size(F.array_intersect(F.col("pairs"), t["pairs"])) / F.size(t["pairs"])).alias("similarity"),
+                    F.rlike(F.col("said"), t["name"]).alias("named")))))
+    confirmed = compared.withColumn("confirmed", F.filter("matches", lambda m: (m["similarity"] >= LEAST_SIMILARITY) & m["named"]))
+    unknown = F.when(F.arrays_overlap("words", F.array(*map(F.lit, TELLING))), F.array(F.struct(
+        F.lit(UNKNOWN).alias("license"), F.array_max(F.transform("matches", lambda m: m["similarity"])).alias("similarity"), F.lit(False).alias("named"))))
+    return (confirmed.select("doc_id", "paragraph", "probability", F.explode(
+                F.when(F.size("confirmed") > 0, F.col("confirmed")).otherwise(unknown)).alias("match"))
             .groupBy("doc_id", "paragraph", F.col("match.license").alias("license"))
             .agg(F.max("probability").alias("probability"), F.max("match.similarity").alias("similarity")))

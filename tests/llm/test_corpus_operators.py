@@ -172,10 +172,13 @@ def test_licences_are_found(spark):
                     (104, "# This program is free software: you can redistribute it and/or modify\r\n# it under the terms of the GNU General Public License as published by\r\n"
                           "# the Free Software Foundation, either version 3 of the License, or\r\n# (at your option) any later version.\r\n\r\nimport os"),
                     (105, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"),
-                    (106, "Licensed under the MIT license. Licensed under the Apache License, Version 2.0.")]
+                    (106, "Licensed under the MIT license. Licensed under the Apache License, Version 2.0."),
+                    (107, "Licensed under the Eclipse Public License 2.0."), (108, "Licensed under the GNU AGPL version 3."),
+                    (109, " ".join(["other things of no note"] * 6) + " Licensed under the GNU LGPL version 3. " + "and more " * 30)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {(r.doc_id, r.paragraph, r.license) for r in licenses.scan(table, licenses.train(table)).collect()}
-    assert got == {(100, 1, "mit"), (101, 0, "apache"), (104, 0, "gpl"), (105, 0, "bsd"), (106, 0, "mit"), (106, 0, "apache")}
+    assert got == {(100, 1, "mit"), (101, 0, "apache"), (104, 0, "gpl"), (105, 0, "bsd"), (106, 0, "mit"), (106, 0, "apache"),
+                   (107, 0, "unknown"), (108, 0, "unknown"), (109, 0, "lgpl")}
 
 
 def test_chats_read_back(spark):
