@@ -29,10 +29,14 @@ def _small_batches(spark: SparkSession) -> None:
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sets ``lang`` to the predicted language and drops documents that have none.
 
-    The model learns from the labels that the documents bring.
+    The model learns from the labels that the documents bring. Without any, ``lang`` stays
+    as it is and only documents without letters go.
     """
     _small_batches(spark)
-    predicted = language.predict(docs, language.train(docs.select("text", "lang")), keep_text=True)
+    model = language.train(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predicted = language.predict(docs, model, keep_text=True)
     return (predicted.filter(F.col("lang_pred") != language.UNKNOWN)
             .withColumn("lang", F.col("lang_pred")).select(docs.columns))
 
