@@ -42,18 +42,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat both id and text one stays.
+    """
     _small_batches(spark)
-    groups = jaccard.near_duplicates(docs)
-    dropped = stored(groups.filter("doc_id <> component_id").select("doc_id"), "dropped")
-    if dropped.count() <= BROADCAST_IDS:  # else the texts are shuffled to meet the ids
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    ids = jaccard.near_duplicates(docs).groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("dropped"), F.count(F.lit(1)).alias("rows"))
+    ids = stored(ids.filter("dropped or rows > 1").select("doc_id", "dropped"), "dropped")
+    dropped, repeated = ids.filter("dropped").select("doc_id"), ids.filter("not dropped").select("doc_id")
+    alone = repeated.isEmpty()
+    if ids.count() <= BROADCAST_IDS:  # else the texts are shuffled to meet the ids
+        ids, dropped, repeated = map(F.broadcast, (ids, dropped, repeated))
+    if alone:
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    once = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats each document as often as the target mix takes it, which may be never."""
-    copies = mixing.mix_sources(mixing.document_sizes(docs)).select("doc_id", "copies").filter("copies > 0")
+    copies = mixing.mix_sources(mixing.document_sizes(docs)).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
     return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
             .select(docs.columns))
 
