@@ -21,7 +21,7 @@ from paylake.llm.tokens import slices
 FEATURES = 1 << 14  # n-grams are hashed to so many presence flags
 ORDERS = 3
 SAMPLE_ROWS = 3000  # labelled texts that the model is fitted on, over all languages
-LANGUAGES = 200  # the most frequent labels that are learned
+LEAST_ROWS = 15  # of each language, if it has them, however many languages there are
 LANDMARKS = 96
 RIDGE = 1e-2
 TEXTS_AT_ONCE = 64  # their flags take FEATURES numbers each
@@ -96,17 +96,15 @@ def fit_model(flags: np.ndarray, labels: list[str]) -> LanguageModel:
 def train(labelled: DataFrame) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of rows drawn by a hash of the text.
 
-    At most about SAMPLE_ROWS rows are used, shared evenly among the LANGUAGES most
-    frequent labels. Only their n-gram flags reach the driver. Rows without label or
+    About SAMPLE_ROWS rows are shared evenly among all labels; with very many labels the
+    sample grows, so that each has about LEAST_ROWS. Only their n-gram flags reach the driver. Rows without label or
     letters are passed over; without any left the model knows no language.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    each = SAMPLE_ROWS // max(len(counts), 1)
-    share = F.lit(0.0)
-    for lang, count in counts:
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, each / count))).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
+    counts = rows.groupBy("lang").count().collect()
+    each = max(SAMPLE_ROWS // max(len(counts), 1), LEAST_ROWS)
+    shares = labelled.sparkSession.createDataFrame([(lang, min(1.0, each / count)) for lang, count in counts], "lang string, share double")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
 
     def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, TEXTS_AT_ONCE):
@@ -116,7 +114,7 @@ def train(labelled: DataFrame) -> LanguageModel:
                                    pa.array([f.tobytes() for f in flags], pa.binary())], ["lang", "flags"])
 
     # Sorted, so that the model does not depend on how rows were dealt out.
-    sample = sorted((r.lang, bytes(r.flags)) for r in rows.filter(drawn).mapInArrow(flag, "lang string, flags binary").collect())
+    sample = sorted((r.lang, bytes(r.flags)) for r in rows.join(F.broadcast(shares), "lang").filter(drawn).select("text", "lang").mapInArrow(flag, "lang string, flags binary").collect())
     flags = np.unpackbits(np.frombuffer(b"".join(f for _, f in sample), np.uint8)).reshape(len(sample), FEATURES)
     return fit_model(flags, [lang for lang, _ in sample])
 

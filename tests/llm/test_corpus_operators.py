@@ -166,6 +166,12 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language.predict(table, language.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_too(spark):
+    rows = [(i, " ".join(f"{chr(0x4E00 + 40 * i + j)}{chr(0x4E01 + 40 * i + j)}" for j in range(20)), f"l{i:03}") for i in range(220)]
+    table = spark.createDataFrame(rows + rows[:200], "doc_id bigint, text string, lang string")
+    assert all(r.lang_pred == r.lang for r in language.predict(table, language.train(table)).collect())
+
+
 def test_licences_are_found(spark):
     noise = [(i, f"word{i} and other things of no note\nsecond line {i}") for i in range(40)]
     rows = noise + [(100, "intro text\n\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, None), (103, ""),
