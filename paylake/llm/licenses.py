@@ -79,8 +79,9 @@ NAMES = {
 UNKNOWN = "unknown"  # a notice of none of the families
 TELLING = ("license", "licensed", "licence", "licenced", "copyright", "permission", "redistribution", "cc0")
 FAMILIES = tuple(sorted(NOTICES))  # class 0 is no licence, class i the i-th family
+PIECE_WORDS = 16  # the numbers of words below are multiples of it
 WINDOW_WORDS, STEP_WORDS = 48, 32
-MARGIN_WORDS = 24  # on both sides of a window, no fewer than a template has: notices that it cuts are compared whole
+MARGIN_WORDS = 32  # on both sides of a window, no fewer than a template has: notices that it cuts are compared whole
 NGRAM_FEATURES = 1 << 13
 OTHER_ROWS = 4000  # paragraphs of the corpus that the model learns as no licence, about
 LEAST_PROBABILITY = 0.5
@@ -94,27 +95,29 @@ class LicenseModel:
     calibration: LogisticRegressionModel
 
 
+WORD = r"[\p{L}\p{N}]++(?:[-.][\p{L}\p{N}]++)*+"
+
+
 def words_of(text: Column) -> Column:
     """Lower-case words; hyphens and dots inside a word stay."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def word_windows(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (number from 0) and ``words`` of each window.
 
-    ``around`` has up to MARGIN_WORDS more words on both sides.
-
-    Blank lines part paragraphs, so a notice may be wrapped over lines. Windows overlap, so
-    that most of a notice in a long paragraph lies in one of them.
+    ``around`` is its text with up to MARGIN_WORDS more words on both sides. Texts are cut into
+    pieces first and windows put together from those, so the work grows with a text's length only.
     """
     parts = documents.select("doc_id", F.posexplode(F.split("text", r"\n\s*\n")).alias("paragraph", "part"))
-    worded = parts.select("doc_id", "paragraph", words_of(F.col("part")).alias("all")).filter(F.size("all") > 0)
-    last = F.greatest(F.size("all") - F.lit(WINDOW_WORDS - STEP_WORDS), F.lit(1)) - 1
-    first = lambda at: F.greatest(at - MARGIN_WORDS, F.lit(0))
-    return worded.select("doc_id", "paragraph", F.inline(F.transform(
-        F.sequence(F.lit(0), last, F.lit(STEP_WORDS)), lambda at: F.struct(
-            F.slice("all", at + 1, WINDOW_WORDS).alias("words"),
-            F.slice("all", first(at) + 1, at - first(at) + WINDOW_WORDS + MARGIN_WORDS).alias("around")))))
+    piece = rf"(?:{WORD}[^\p{{L}}\p{{N}}]*+){{1,{PIECE_WORDS}}}+"
+    cut = parts.select("doc_id", "paragraph", F.regexp_extract_all("part", F.lit(piece), F.lit(0)).alias("pieces")).filter(F.size("pieces") > 0)
+    window, step, margin = (n // PIECE_WORDS for n in (WINDOW_WORDS, STEP_WORDS, MARGIN_WORDS))
+    joined = lambda at, first, end: F.concat_ws("", *(F.get("pieces", at + i) for i in range(first, end)))
+    last = F.greatest(F.size("pieces") - (window - step) - 1, F.lit(0))
+    return cut.select("doc_id", "paragraph", F.inline(F.transform(
+        F.sequence(F.lit(0), last, F.lit(step)), lambda at: F.struct(
+            words_of(joined(at, 0, window)).alias("words"), joined(at, -margin, window + margin).alias("around")))))
 
 
 def _ngram_features() -> PipelineModel:
@@ -192,7 +195,7 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
     templates = _notices(documents.sparkSession).select(F.struct(
         of_family(FAMILIES).alias("license"), of_family([rf"\b(?<![-.])({NAMES[f]})(?![-.\w])" for f in FAMILIES]).alias("name"),
         _pairs(F.col("notice")).alias("pairs")).alias("template")).agg(F.collect_list("template").alias("templates"))
-    compared = (found.withColumn("pairs", _pairs(F.col("around"))).withColumn("said", F.concat_ws(" ", "around"))
+    compared = (found.withColumn("near", words_of(F.col("around"))).withColumn("pairs", _pairs(F.col("near"))).withColumn("said", F.concat_ws(" ", "near"))
                 .crossJoin(F.broadcast(templates))  # one row
                 .withColumn("matches", F.transform("templates", lambda t: F.struct(
                     t["license"].alias("license"),
