@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paylake.llm.tokens import slices
 
@@ -98,31 +99,38 @@ def likeness_of(a: str, b: str) -> float:
     return weigh(sets[0] & sets[1]) / min(map(weigh, sets))
 
 
-def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Replaces text columns by their fingerprints: ``columns`` maps each new name to a text column.
+def fingerprinted(batches: Iterator[pa.RecordBatch], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Replaces text columns by their fingerprints; texts that rows nearby share are taken once."""
+    for part in slices(batches):
+        texts = {c: [t or "" for t in part[c].to_pylist()] for c in set(columns.values())}
+        distinct = list(dict.fromkeys(t for column in texts.values() for t in column))
+        prints = dict(zip(distinct, fingerprint_texts(distinct)))
+        kept = [c for c in part.schema.names if c not in columns and c not in texts]
+        made = [pa.array([prints[t] for t in texts[c]], pa.string()) for c in columns.values()]
+        yield pa.record_batch([*(part[c] for c in kept), *made], [*kept, *columns])
 
-    A null text counts as empty and has the empty fingerprint. Other columns stay.
-    """
-    kept = [f for f in df.schema if f.name not in columns.values() and f.name not in columns]
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            made = [pa.array(fingerprint_texts([t or "" for t in part[c].to_pylist()]), pa.string()) for c in columns.values()]
-            yield pa.record_batch([*(part[f.name] for f in kept), *made], [*(f.name for f in kept), *columns])
+def likened(batches: Iterator[pa.RecordBatch], columns: dict[str, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    """Adds a likeness column for each pair of fingerprint columns; null counts as empty."""
+    for part in slices(batches):
+        kept = [c for c in part.schema.names if c not in columns]
+        made = [pa.array([likeness_of(a or "", b or "") for a, b in zip(part[x].to_pylist(), part[y].to_pylist())], pa.float64())
+                for x, y in columns.values()]
+        yield pa.record_batch([*(part[c] for c in kept), *made], [*kept, *columns])
 
-    return df.mapInArrow(add, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
-                                         *(f"`{c}` string" for c in columns)]))
 
+def with_fingerprints(df: DataFrame, columns: dict[str, str], likeness: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replaces text columns by their fingerprints: ``columns`` maps each new name to a text column.
 
-def with_likeness(df: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
-    """Adds a likeness column for each pair of fingerprint columns; null counts as empty."""
-    kept = [f for f in df.schema if f.name not in columns]
+    ``likeness`` maps the names of further columns to the two fingerprint columns that each
+    compares. A null text counts as empty and has the empty fingerprint. Other columns stay.
+    """
+    likeness = likeness or {}
+    kept = [f for f in df.schema if f.name not in {*columns.values(), *columns, *likeness}]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            made = [pa.array([likeness_of(a or "", b or "") for a, b in zip(part[x].to_pylist(), part[y].to_pylist())],
-                             pa.float64()) for x, y in columns.values()]
-            yield pa.record_batch([*(part[f.name] for f in kept), *made], [*(f.name for f in kept), *columns])
+        yield from likened(fingerprinted(batches, columns), likeness)
 
-    return df.mapInArrow(add, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
-                                         *(f"`{c}` double" for c in columns)]))
+    return df.select(*(F.col(f"`{f.name}`") for f in kept), *(F.col(c).cast("string") for c in dict.fromkeys(columns.values()))).mapInArrow(
+        add, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
+                        *(f"`{c}` string" for c in columns), *(f"`{c}` double" for c in likeness)]))

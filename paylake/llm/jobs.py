@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from paylake.llm import bpe, jaccard, language, licenses, mixing, token_store, topk
+from paylake.llm import bpe, jaccard, language, licenses, mixing, search, token_store, topk
 from paylake.llm.tokens import tokenizer_json
 from paylake.session import new_work_dir
 from paylake.sources.tables import load_table
@@ -55,3 +55,8 @@ def scan_licenses(spark, data_dir):
 def near_duplicates(spark, data_dir):
     """Groups of near duplicates among all documents, by shared five-word shingles."""
     return jaccard.near_duplicates(load_table(spark, data_dir, "documents"))
+
+
+def search_benchmark(spark, data_dir):
+    """The twenty documents that match each benchmark item best, by its words."""
+    return search.rank_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))

@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,6 +124,8 @@ def with_running_start(df: DataFrame, key: str, value: str, tie: str, blocks: in
     are summed once and each block then sums its own rows, so no task sees all of them.
     ``df`` should be stored or checkpointed, since it is read three times.
     """
+    from pyspark.ml.feature import Bucketizer  # here, since Python workers import this module and need the memory
+
     cuts = df.select(F.percentile_approx(key, [i / blocks for i in range(1, blocks)], 20 * blocks)).first()[0]
     splits = [float("-inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
     blocked = Bucketizer(splits=splits, inputCol="_key", outputCol="_block").transform(
