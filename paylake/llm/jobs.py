@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from paylake.llm import bpe, jaccard, language, licenses, mixing, search, token_store, topk
+from paylake.llm import bpe, jaccard, language, licenses, mixing, repeats, search, token_store, topk
 from paylake.llm.tokens import tokenizer_json
 from paylake.session import new_work_dir
 from paylake.sources.tables import load_table
@@ -60,3 +60,9 @@ def near_duplicates(spark, data_dir):
 def search_benchmark(spark, data_dir):
     """The twenty documents that match each benchmark item best, by its words."""
     return search.rank_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def remove_repeats(spark, data_dir):
+    """What stays of each document without passages of 200 bytes or more that stand elsewhere too."""
+    return repeats.remove_repeats(load_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
