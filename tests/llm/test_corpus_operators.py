@@ -155,6 +155,25 @@ def test_near_duplicates_with_a_passage_that_many_share(spark, monkeypatch):
     assert {tuple(r) for r in jaccard.near_duplicates(table).collect()} == want
 
 
+@pytest.mark.parametrize("frequent", [50, 2])
+def test_near_duplicates_around_a_large_group(spark, monkeypatch, frequent):
+    """Many texts close to a group of copies, some linked with its first text, some only with another, most with none."""
+    monkeypatch.setattr(jaccard, "FREQUENT", frequent)
+    draw = random.Random(11)
+    base = [f"b{i}" for i in range(60)]
+    edit = lambda text, places: [f"e{draw.randrange(10**6)}" if i in places else w for i, w in enumerate(text)]
+    rows = [edit(base, {draw.randrange(4)}) for _ in range(25)]  # one size, the same later words
+    shared = edit(base, {0, 30})
+    rows += [edit(shared, {59 - draw.randrange(3)}) for _ in range(8)]
+    for row in rows[:33:2]:
+        rows.append(edit(row, {draw.randrange(8, 20), draw.randrange(40, 50)}))
+        rows.append(edit(row, {10, 20, 36}))
+    table = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id bigint, text string")
+    want = all_pairs(table)
+    assert 1 < len({root for _, _, root in want}) < len(rows)
+    assert {tuple(r) for r in jaccard.near_duplicates(table).collect()} == want
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(3)
     parts = {"x": ["the", "ing", "er", "and"], "y": ["ñó", "qué", "los", "ción"]}
