@@ -155,10 +155,10 @@ def test_near_duplicates_with_a_passage_that_many_share(spark, monkeypatch):
     assert {tuple(r) for r in jaccard.near_duplicates(table).collect()} == want
 
 
-@pytest.mark.parametrize("frequent", [50, 2])
-def test_near_duplicates_around_a_large_group(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("alike", [500, 2])
+def test_near_duplicates_around_a_large_group(spark, monkeypatch, alike):
     """Many texts close to a group of copies, some linked with its first text, some only with another, most with none."""
-    monkeypatch.setattr(jaccard, "FREQUENT", frequent)
+    monkeypatch.setattr(jaccard, "ALIKE", alike)
     draw = random.Random(11)
     base = [f"b{i}" for i in range(60)]
     edit = lambda text, places: [f"e{draw.randrange(10**6)}" if i in places else w for i, w in enumerate(text)]
