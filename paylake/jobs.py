@@ -8,6 +8,7 @@ bronze and silver layers) write under a fresh folder inside the session's
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.functions.rules import DEFAULT_AS_OF
 from paylake.functions.schemas import CUSTOMER_COLUMNS
 from paylake.operators import customers as customer_tables
-from paylake.operators import cashflow, churn, enrich, grace, lateness, metrics, profiles, quality, reports, skew
+from paylake.operators import cashflow, churn, enrich, grace, history, lateness, metrics, profiles, quality, reports, skew
 from paylake.plans import batch
 from paylake.session import ensure_checkpoint_dir, new_work_dir
 from paylake.sources import events as ev
@@ -272,6 +273,29 @@ def customer_snapshot_diff(spark, data_dir):
         load_table(spark, data_dir, "customer_snapshots"), keep=["snapshot_id", "written_at"]))
 
 
+def payments_customer_as_of(spark, data_dir):
+    """Each payment with its customer's name and email of the time; lists that cannot be read are named in the log."""
+    ensure_checkpoint_dir(spark)
+    lists = load_table(spark, data_dir, "customer_snapshots")
+    for row in ev.unreadable_lists(lists).select("snapshot_id").toLocalIterator():
+        logging.getLogger(__name__).warning("customer list %s cannot be read", row.snapshot_id)
+    entries = ev.customers_from_json_arrays(lists, keep=["snapshot_id", "written_at"]).checkpoint(eager=True)
+    return history.payments_customer_as_of(_payments(spark, data_dir), entries)
+
+
+def customer_retention(spark, data_dir):
+    return history.customer_retention(_payments(spark, data_dir))
+
+
+def restate_cashflow(spark, data_dir):
+    """Days whose published cash flow changes once the payment topic is merged into the payment table."""
+    out = new_work_dir(spark, "restated")
+    payments = _payments(spark, data_dir)
+    published.write_version(payments, out, "payments")
+    batch.restate_cashflow(spark, out, payments)
+    return batch.restate_cashflow(spark, out, batch.merge_payments(spark, out, _bronze(spark, data_dir)))
+
+
 def stream_lateness(spark, data_dir):
     ensure_checkpoint_dir(spark)
     position = ["topic", "partition", "offset", "timestamp"]

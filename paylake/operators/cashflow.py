@@ -75,3 +75,19 @@ def cashflow_forecast(versions: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF)
     day = F.date_add("due", F.coalesce("usual", F.lit(0)))
     return (due.join(usual, "customer_id", "left").groupBy(F.when(day >= F.to_date(now), day).alias("day"))
             .agg(F.sum("n").alias("expected_payments"), F.coalesce(money_sum("usd"), F.lit(0.0)).alias("expected_usd")))
+
+
+def daily_totals(payments: DataFrame) -> DataFrame:
+    """Number of payments and USD total per ``day`` of payment; those without an amount count as 0.0."""
+    return (payments.where("paid_at IS NOT NULL").withColumn("_usd", amount_usd()).groupBy(F.to_date("paid_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.coalesce(money_sum("_usd"), F.lit(0.0)).alias("usd")))
+
+
+def changed_days(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """Days on which two tables of daily totals differ, with both figures; a missing day has 0."""
+    side = lambda df, name: df.select("day", *(F.col(c).alias(f"{name}_{c}") for c in ("payments", "usd")))
+    both = side(published, "published").join(side(restated, "restated"), "day", "full").fillna(0)
+    change = (F.col("restated_usd").cast("decimal(18,2)") - F.col("published_usd").cast("decimal(18,2)")).cast("double")
+    return (both.where("published_payments <> restated_payments OR published_usd <> restated_usd")
+            .select("day", "published_payments", "restated_payments", "published_usd", "restated_usd",
+                    F.coalesce(change, F.col("restated_usd") - F.col("published_usd")).alias("change_usd")))

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from paylake.functions.expressions import money_sum
 from paylake.functions.rules import DEFAULT_AS_OF
 from paylake.functions.schemas import CUSTOMER_COLUMNS, PAYMENT_SCHEMA
-from paylake.operators.cashflow import rolling_cashflow_elapsed
+from paylake.operators.cashflow import changed_days, daily_totals, rolling_cashflow_elapsed
 from paylake.operators.churn import churn_elapsed
 from paylake.operators.customers import merge_customers
 from paylake.operators.enrich import enrich
@@ -32,7 +32,7 @@ from paylake.operators.quality import latest_payment_versions
 from paylake.operators.reports import report_suite
 from paylake.operators.skew import hot_keys
 from paylake.sources.events import parse_payment_events
-from paylake.sources.store import read_table, read_version, row_counts, write_table, write_version
+from paylake.sources.store import path_exists, read_table, read_version, row_counts, write_table, write_version
 
 ELAPSED_TABLES = ["payments", "customers", "metrics", "churn", "profiles", "forecast"]
 
@@ -171,6 +171,32 @@ def merge_payments(spark: SparkSession, store: str, parsed_events: DataFrame, na
     return read_version(spark, store, name)
 
 
+def published_cashflow(spark: SparkSession, store: str, name: str = "daily_cashflow") -> DataFrame:
+    """The stored daily totals in force: of each day what was written last."""
+    latest = read_table(spark, store, name).groupBy("day").agg(F.max_by(F.struct("payments", "usd"), "restatement").alias("t"))
+    return latest.select("day", "t.*").where("payments > 0")
+
+
+def restate_cashflow(spark: SparkSession, store: str, payments: DataFrame, name: str = "daily_cashflow") -> DataFrame:
+    """Bring the stored daily totals in line with ``payments`` and return each day whose figures changed.
+
+    Only changed days are written, beside what is stored of them; a day without payments
+    left gets 0 of them. So a crash changes nothing, and restating again finds no change.
+    The first call stores all days.
+    """
+    path, changes = os.path.join(store, name), os.path.join(store, f"{name}_changes")
+    number, published = 0, daily_totals(payments).limit(0)
+    if path_exists(spark, path):
+        number = spark.read.parquet(path).agg(F.max("restatement")).first()[0] + 1
+        published = published_cashflow(spark, store, name)
+    out = os.path.join(changes, f"restatement={number}")
+    changed_days(published, daily_totals(payments)).write.mode("overwrite").parquet(out)
+    changed = spark.read.parquet(out)
+    (changed.select("day", F.col("restated_payments").alias("payments"), F.col("restated_usd").alias("usd"))
+     .write.mode("overwrite").parquet(os.path.join(path, f"restatement={number}")))
+    return changed
+
+
 def compact_bronze(spark: SparkSession, bronze: str, compacted: str) -> DataFrame:
     """Rewrite bronze's small files as a layer partitioned by the year, month and day of payment.
 

@@ -235,3 +235,8 @@ def customers_from_json_arrays(documents: DataFrame, body: str = "body", keep: l
         _text_field(F.col("obj"), "email").alias("email"),
         _typed_timestamp(_field(F.col("obj"), "created_at")).alias("created_at"),
     ).select(*keep, *(["position"] if keep else []), *CUSTOMER_COLUMNS)
+
+
+def unreadable_lists(documents: DataFrame, body: str = "body") -> DataFrame:
+    """The documents that hold no JSON array, from which no customers can be read."""
+    return documents.where(F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>").isNull())
