@@ -7,6 +7,7 @@ so the turns can be read back from the formatted text alone.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +73,7 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = Chat
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The (role, text) turns of a formatted conversation, unescaped."""
-    pieces = F.split(formatted, template.end.replace("|", r"\|"), -1)
+    pieces = F.split(formatted, re.escape(template.end), -1)
 
     def turn(piece: Column) -> Column:
         head = F.substring_index(piece, template.body, 1)

@@ -77,9 +77,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Per query its k highest integer inner products among all vectors with another id.
 
     Both sides have ``vec_id`` and the integers ``v``. Returns ``query_id``, ``rank`` (from
-    1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. Each query block meets
-    each vector block once, so both sides are read whole but no block exceeds its size.
+    1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. Queries that repeat an id
+    count once, with the least of their vectors; repeated vectors rank one by one. Scores
+    beyond 64 bits count as the nearest 64-bit number. Each query
+    block meets each vector block once, so both sides are read whole but no block exceeds its size.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("v").alias("v"))
     n_vectors, n_queries = vectors.count(), queries.count()
     blocks, asked = -(-n_vectors // BLOCK_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
     by_hash = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
@@ -98,6 +101,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                         some = slice(first, first + TILE)
                         scores = np.concatenate([_score(held_[j : min(j + TILE, near.stop)], asked_[some])
                                                  for j in range(at, min(near.stop, len(ids)), TILE)])
+                        if scores.dtype == object:
+                            scores = np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64)
                         scores = np.ascontiguousarray(scores.T)
                         best = [_best(ids[near], s, own, k) for s, own in zip(scores, query_ids[some])]
                         n = [len(b) for b in best]

@@ -92,6 +92,14 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert topk.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_k_with_repeated_queries_and_large_values(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3e12, 0.0]), (4, [1e16, 0.0]), (5, [-1e16, 1.0])]
+    vectors = topk.quantised(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    got = topk.top_k(vectors, vectors.filter("vec_id in (1, 4)")).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(1, 4), (1, 3), (1, 2), (1, 5), (4, 1), (4, 1), (4, 2), (4, 3), (4, 5)]
+    assert got[4].score == 2**63 - 1 and got[-1].score == -(2**63)
+
+
 def test_mix_meets_targets(spark, documents):
     rows = mixing.mix_sources(mixing.document_sizes(documents)).collect()
     sizes, sources = ({r.doc_id: f(r) for r in documents.collect()} for f in (lambda r: len(WORD.findall(r.text or "")), lambda r: r.source))
@@ -219,6 +227,14 @@ def test_chats_read_back(spark):
     assert {r.conv_id: r.valid for r in formatted.collect()} == {1: True, 2: False, 3: False}
 
 
+def test_chats_of_other_templates_read_back(spark):
+    template = chat.ChatTemplate(head="[INST ", body="(*)", end="[/INST]")
+    said = "a [/INST] b (*) [INST c \\ +"  # made up: the template's own marks inside a text
+    table = spark.createDataFrame([(1, 0, "user", said), (1, 1, "assistant", "")], "conv_id bigint, turn int, role string, text string")
+    row = chat.format_conversations(table, template).select(chat.parse_turns(F.col("formatted"), template).alias("turns")).first()
+    assert [tuple(t) for t in row.turns] == [("user", said), ("assistant", "")]
+
+
 def test_fingerprints_resist_shifts():
     draw = random.Random(4)
     text = "".join(draw.choice("abcdefgh ") for _ in range(6000))
