@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.functions.rules import DEFAULT_AS_OF
 from paylake.functions.schemas import CUSTOMER_COLUMNS
 from paylake.operators import customers as customer_tables
-from paylake.operators import cashflow, churn, enrich, grace, history, lateness, metrics, profiles, quality, reports, skew
+from paylake.operators import cashflow, churn, duplicates, enrich, grace, history, lateness, metrics, profiles, quality, reports, skew
 from paylake.plans import batch
 from paylake.session import ensure_checkpoint_dir, new_work_dir
 from paylake.sources import events as ev
@@ -244,6 +244,11 @@ def _latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_payment_versions(_payments(spark, data_dir)).checkpoint(eager=True)
 
 
+def latest_version_reports(spark, data_dir):
+    """The seven reports by name, each in its own form, over the latest version of every payment."""
+    return reports.report_suite(batch.build_tables(_latest_versions(spark, data_dir), _customers(spark, data_dir)))
+
+
 def deduplicated_reports(spark, data_dir):
     """What the seven reports say of all exported rows, beside what they say of latest versions."""
     latest, customers = _latest_versions(spark, data_dir), _customers(spark, data_dir)
@@ -283,6 +288,11 @@ def payments_customer_as_of(spark, data_dir):
     return history.payments_customer_as_of(_payments(spark, data_dir), entries)
 
 
+def duplicate_customers(spark, data_dir):
+    ensure_checkpoint_dir(spark)
+    return duplicates.duplicate_customers(_customers(spark, data_dir))
+
+
 def customer_retention(spark, data_dir):
     return history.customer_retention(_payments(spark, data_dir))
 

@@ -200,11 +200,13 @@ def restate_cashflow(spark: SparkSession, store: str, payments: DataFrame, name:
 def compact_bronze(spark: SparkSession, bronze: str, compacted: str) -> DataFrame:
     """Rewrite bronze's small files as a layer partitioned by the year, month and day of payment.
 
-    Rows are range-partitioned by payment time, so each task writes few days and a day or
-    the unpaid rows, however many, are shared by several tasks.
+    Rows are range-partitioned by payment time, so each task writes few days. A day, the unpaid
+    rows and those of unreadable messages, however many, are shared by several tasks, as
+    rows that are equal in all else follow in their place in the files.
     """
     paid = {part: getattr(F, part)("paid_at") for part in ("year", "month", "day")}
-    (spark.read.schema(PAYMENT_SCHEMA).parquet(bronze).repartitionByRange("paid_at", "payment_id").withColumns(paid)
+    rows = spark.read.schema(PAYMENT_SCHEMA).parquet(bronze).select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    (rows.repartitionByRange("paid_at", "payment_id", "place").drop("place").withColumns(paid)
      .write.mode("overwrite").partitionBy(*paid).parquet(compacted))
     schema = StructType(PAYMENT_SCHEMA.fields + [StructField(part, IntegerType()) for part in paid])
     return spark.read.schema(schema).parquet(compacted)

@@ -88,14 +88,21 @@ def read_payments_csv(spark: SparkSession, path: str, multi_line: bool = False,
 def load_payment_files(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """The payments of all expected files as one typed table, and what each file held.
 
-    ``paths`` maps a month, or any other label, to its file. A missing file adds no rows.
+    ``paths`` maps a month, or any other label, to its file. A missing file adds no rows. Files with the same header are one scan.
     The report has ``month``, ``file_found``, ``row_count`` and the latest ``last_paid_at``.
     """
     found = {month: path_exists(spark, path) for month, path in paths.items()}
+    by_header: dict[tuple[str, ...], list[str]] = {}  # files with equal headers are read together
+    for month in filter(found.get, paths):
+        by_header.setdefault(tuple(spark.read.options(**CSV_READ_OPTIONS).csv(paths[month]).columns), []).append(month)
     labelled = spark.createDataFrame([], PAYMENT_SCHEMA).withColumn("month", F.lit(""))
-    for month, path in paths.items():
-        if found[month]:
-            labelled = labelled.unionByName(read_payments_csv(spark, path).withColumn("month", F.lit(month)))
+    for months in by_header.values():
+        files = [(file, month) for month in months for file in spark.read.text(paths[month]).inputFiles()]
+        raw = spark.read.options(**CSV_READ_OPTIONS).csv([paths[month] for month in months])
+        text = raw.select(*(F.when(F.col(c) != _EMPTY_MARK, F.col(c)).when(F.col(c).isNotNull(), "").alias(c) for c in raw.columns),
+                          F.input_file_name().alias("_file"))
+        typed = _typed(text, StructType([*PAYMENT_SCHEMA.fields, StructField("_file", StringType())]))
+        labelled = labelled.unionByName(typed.join(spark.createDataFrame(files, "_file string, month string"), "_file").drop("_file"))
     held = labelled.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"), F.max("paid_at").alias("last_paid_at"))
     expected = spark.createDataFrame(list(found.items()), "month string, file_found boolean")
     report = expected.join(held, "month", "left").select(

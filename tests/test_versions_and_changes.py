@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from paylake import jobs
-from paylake.functions.schemas import PAYMENT_COLUMNS
+from paylake.functions.schemas import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from paylake.operators.customers import customer_changes
 from paylake.plans import batch
 from paylake.sources import files, store
@@ -93,3 +93,34 @@ def test_missing_payment_file_is_empty(spark, small_dir):
     assert {(r.month, r.file_found, r.row_count) for r in report.collect()} == {("2025-01", True, payments.count()), ("2025-02", False, 0)}
     none, _ = files.load_payment_files(spark, {"2025-02": f"{root}/b"})
     assert none.schema == payments.schema and none.isEmpty()
+
+
+def test_unreadable_messages_fill_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="paylake-unreadable-")
+    spark.range(4000).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in PAYMENT_SCHEMA]).write.parquet(f"{root}/bronze")
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # few rows would end in one task
+    spark.conf.set(joined, False)
+    try:
+        out = batch.compact_bronze(spark, f"{root}/bronze", f"{root}/out")
+    finally:
+        spark.conf.unset(joined)
+    with_files = out.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in with_files) == 4000 and len(with_files) > 3
+
+
+def test_monthly_files_with_equal_headers_are_one_scan(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="paylake-months-")
+    payments = load_payments(spark, f"{odd_dir}/payments.parquet")
+    paths = {f"m{i} +%": f"{root}/in={i} +%" for i in range(6)}
+    for i, path in enumerate(paths.values()):
+        files.write_csv(payments.limit(10 * i), path, PAYMENT_COLUMNS[::-1] if i == 5 else None)
+    loaded, report = files.load_payment_files(spark, paths)
+    assert {r.month: r.row_count for r in report.collect()} == {f"m{i} +%": 10 * i for i in range(6)}
+    assert loaded._jdf.queryExecution().optimizedPlan().toString().count(" csv") <= 3
+
+
+def test_reports_over_latest_versions(spark, odd_dir):
+    suite = jobs.latest_version_reports(spark, odd_dir)
+    assert len(suite) == 7
+    compared = jobs.deduplicated_reports(spark, odd_dir).where("report = 'monthly_revenue' AND latest_version IS NOT NULL")
+    assert sorted(r.latest_version for r in compared.collect()) == sorted(r.total_revenue for r in suite["monthly_revenue"].collect())
