@@ -163,6 +163,21 @@ def test_near_duplicates_with_a_passage_that_many_share(spark, monkeypatch):
     assert {tuple(r) for r in jaccard.near_duplicates(table).collect()} == want
 
 
+def test_near_duplicates_among_edits_of_one_text(spark):
+    """Texts edited from one are too far apart to be linked; some have nearer copies of their own."""
+    draw = random.Random(3)
+    base = [f"b{i}" for i in range(200)]
+    edit = lambda text, times: [f"e{draw.randrange(10**6)}" if i in places else w
+                                for places in [set(draw.sample(range(200), times))] for i, w in enumerate(text)]
+    rows = [edit(base, 5) for _ in range(70)]
+    rows += [edit(row, times) for row, times in zip(rows, [1, 2, 3, 4] * 8)]
+    rows += [row[: 190 - 3 * i] for i, row in enumerate(rows[40:50])]
+    table = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id bigint, text string")
+    want = all_pairs(table)
+    assert 20 < len({root for _, _, root in want}) < 90
+    assert {tuple(r) for r in jaccard.near_duplicates(table).collect()} == want
+
+
 @pytest.mark.parametrize("alike", [500, 2])
 def test_near_duplicates_around_a_large_group(spark, monkeypatch, alike):
     """Many texts close to a group of copies, some linked with its first text, some only with another, most with none."""
