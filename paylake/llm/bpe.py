@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm.tokens import ChunkCache, slices
 
+CACHED_CHUNKS = 200_000  # some 30 MB in each Python worker
 NEVER = np.int64(2**62)
 WORD_END = "\n"  # stands for the word-end suffix; byte-level text never holds a line break
 # Characters on which Python and the tokenizer agree about case, letters and composition.
@@ -41,8 +42,10 @@ class SpeculativeBpe:
         import regex
         from tokenizers import Tokenizer
 
-        spec, self._library = json.loads(content), Tokenizer.from_str(content)
+        spec = json.loads(content)
         model = spec["model"]
+        # The library only normalizes and splits unusual texts, so it needs no vocabulary.
+        self._library = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         suffix = model["end_of_word_suffix"]
         self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self._added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -59,14 +62,15 @@ class SpeculativeBpe:
         self.decimals = [str(i) for i in range(self._size)]
         self._bytes = _byte_letters()
         self._load_merges([m.split(" ") if isinstance(m, str) else m for m in model["merges"]], own)
-        self._cache = ChunkCache(self._encode_chunks, [m.lower() for m in self._added])
+        self._cache = ChunkCache(self._encode_chunks, [m.lower() for m in self._added], CACHED_CHUNKS)
 
     def _load_merges(self, merges: list, own) -> None:
         left = np.array([self._ids[own(a)] for a, _ in merges], np.int64)
         right = np.array([self._ids[own(b)] for _, b in merges], np.int64)
         made = np.array([self._ids[own(a + b)] for a, b in merges], np.int64)
         rank = np.arange(len(merges), dtype=np.int64)
-        self._merge = dict(zip(zip(left.tolist(), right.tolist()), zip(rank.tolist(), made.tolist())))
+        self._made = made.tolist()
+        self._merge = dict(zip((left * self._size + right).tolist(), range(len(merges))))  # ranks of pairs
         order = np.argsort(left * self._size + right)
         self._pairs, self._pair_rank = (left * self._size + right)[order], rank[order]
         self._born = np.full(self._size, -1, np.int64)  # rank of the merge that makes a token
@@ -129,20 +133,20 @@ class SpeculativeBpe:
         units = [*word[:-2], word[-2:]]
         ids = [self._ids.get(u, -1) for u in units]
         before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
-        heap = [(m[0], i, m[1], ids[i], ids[i + 1]) for i in range(len(ids) - 1)
-                if (m := self._merge.get((ids[i], ids[i + 1])))]
+        rank_of = lambda a, b: self._merge.get(a * self._size + b) if a >= 0 and b >= 0 else None
+        heap = [(m, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (m := rank_of(ids[i], ids[i + 1])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, made, a, b = heapq.heappop(heap)
+            rank, i, a, b = heapq.heappop(heap)
             j = after[i]
             if ids[i] != a or j < 0 or ids[j] != b:
                 continue
-            ids[i], ids[j], after[i] = made, -2, after[j]
+            ids[i], ids[j], after[i] = self._made[rank], -2, after[j]
             if after[j] >= 0:
                 before[after[j]] = i
             for k, right in ((before[i], i), (i, after[i])):
-                if k >= 0 and right >= 0 and (m := self._merge.get((ids[k], ids[right]))):
-                    heapq.heappush(heap, (m[0], k, m[1], ids[k], ids[right]))
+                if k >= 0 and right >= 0 and (m := rank_of(ids[k], ids[right])) is not None:
+                    heapq.heappush(heap, (m, k, ids[k], ids[right]))
         return [i for i in ids if i >= 0]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:

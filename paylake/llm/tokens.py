@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Callable, Iterator
 
@@ -39,8 +40,8 @@ class ChunkCache:
 
     Right for tokenizers that drop white space and case, and never join text across white
     space or across a letter and the full stop or comma after it. ``marks`` are the
-    texts of added tokens, which are matched before case is dropped. The cache is emptied
-    when full, so its memory is bounded on any corpus.
+    texts of added tokens, which are matched before case is dropped. A full cache keeps the half
+    that it met first, where the frequent chunks are, so its memory is bounded on any corpus.
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], marks: list[str],
@@ -59,8 +60,8 @@ class ChunkCache:
         split, known = [self._chunks(t) for t in texts], self._known
         new = set().union(*split).difference(known)
         if len(known) + len(new) > self._limit:
-            known.clear()
-            new = set().union(*split)
+            known = self._known = dict(itertools.islice(known.items(), self._limit // 2))
+            new = set().union(*split).difference(known)
         closed = [c for c in new if c[-1:] in (".", ",") and c[-2:-1].isalpha() and c[-2] < "\u0100"]
         plain = list(new.difference(closed).union([c[:-1] for c in closed], ".,").difference(known))
         known.update(zip(plain, self._encode_chunks(plain)))
