@@ -1,8 +1,9 @@
 """Licence scans: which licence notices stand in which paragraphs, in Spark functions alone.
 
 Paragraphs are cut into windows of words. A sparse logistic regression over word n-grams
-tells windows of the licence families from others, a second one turns its odds into a
-calibrated probability, and what is left is compared with all families' template notices.
+tells the licence families, other licences and ordinary text apart, and a second one turns
+its odds into a calibrated probability. Template notices confirm the families that the
+classifier finds; notices of other licences are reported as unknown.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ NOTICES = {
         "Released under the BSD 3-Clause License.",
         "Licensed under the BSD license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Use of this source code is governed by a BSD-style license",
     ),
     "cc-by": (
         "Licensed under CC BY 4.0.",
@@ -43,6 +45,7 @@ NOTICES = {
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU GPL version 2 or later.",
+        "See the GNU General Public License for more details.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ),
     "lgpl": (
@@ -63,28 +66,74 @@ NOTICES = {
         "This work has been dedicated to the public domain.",
     ),
 }
+# Short names by family, as they stand in the short forms below.
+SHORT_NAMES = {
+    "apache": ("apache-2.0",),
+    "bsd": ("bsd", "bsd-2-clause", "bsd-3-clause"),
+    "cc-by": ("cc-by-4.0", "cc-by"),
+    "cc-by-nc": ("cc-by-nc-4.0", "cc-by-nc"),
+    "cc-by-sa": ("cc-by-sa-4.0", "cc-by-sa"),
+    "gpl": ("gpl", "gplv3", "gpl-2.0-only", "gpl-2.0-or-later", "gpl-3.0-only", "gpl-3.0-or-later"),
+    "lgpl": ("lgpl", "lgplv3", "lgpl-2.1-only", "lgpl-2.1-or-later", "lgpl-3.0-only", "lgpl-3.0-or-later"),
+    "mit": ("mit",),
+    "mpl": ("mpl", "mpl-2.0"),
+    "public-domain": ("cc0", "cc0-1.0"),
+}
+SHORT_FORMS = ("spdx-license-identifier {}", "license {}", "{} license", "{} licensed", "under {}")
+# Notices of licences outside the families.
+OTHER_NOTICES = (
+    "Licensed under the Eclipse Public License 2.0.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "SPDX-License-Identifier: EPL-2.0",
+    "ISC License",
+    "Released under the ISC License.",
+    "License: ISC",
+    "SPDX-License-Identifier: ISC",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Licensed under the GNU Affero General Public License, version 3.",
+    "Licensed under the GNU AGPL version 3.",
+    "SPDX-License-Identifier: AGPL-3.0-only",
+    "Released under the zlib License.",
+    "Licensed under the Artistic License 2.0.",
+    "Licensed under the European Union Public Licence 1.2.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the terms of our own license agreement.",
+)
+# Sentences that speak of licences and permissions without being notices.
+NO_NOTICES = (
+    "She lost her driving licence and had to apply for a new one.",
+    "A driving license is needed to rent a car.",
+    "The bar lost its liquor license last year.",
+    "You need a fishing licence to fish in this river.",
+    "He asked for permission to leave the room early.",
+    "The author takes some poetic license with the dates.",
+    "Licensed electricians must renew their license every two years.",
+    "The court heard a case about copyright and music.",
+    "She studied at MIT under a famous professor.",
+)
 # What a text must say, in lower-case words, to be a notice of the family: its licence's name or own first words.
 NAMES = {
-    "apache": r"apache (software )?(licen[sc]e|2\.0)",
-    "bsd": r"bsd|redistribution and use in source",
+    "apache": r"apache (software )?(licen[sc]e|2\.0)|apache-2\.0",
+    "bsd": r"bsd(-style|-\d-clause)?|redistribution and use in source",
     "cc-by": r"cc[ -]by(-\d\.\d)?|commons attribution( \d\.\d| international| licen[sc]e)",
     "cc-by-nc": r"(cc[ -])?by-nc(-\d\.\d)?|attribution-noncommercial",
     "cc-by-sa": r"(cc[ -])?by-sa(-\d\.\d)?|attribution-sharealike",
-    "gpl": r"gnu general public|(gnu )?gpl",
-    "lgpl": r"gnu lesser general public|(gnu )?lgpl",
-    "mit": r"mit licen[sc]ed?|permission is hereby granted free of charge",
-    "mpl": r"mozilla public|mpl",
-    "public-domain": r"public domain|cc0",
+    "gpl": r"gnu general public|(gnu )?gpl(v\d|-\d\.\d(-only|-or-later)?)?",
+    "lgpl": r"gnu lesser general public|(gnu )?lgpl(v\d|-\d\.\d(-only|-or-later)?)?",
+    "mit": r"mit licen[sc]ed?|(licen[sc]e|spdx-license-identifier|under) mit|permission is hereby granted free of charge",
+    "mpl": r"mozilla public|mpl(-\d\.\d)?",
+    "public-domain": r"public domain|cc0(-1\.0)?",
 }
 UNKNOWN = "unknown"  # a notice of none of the families
 TELLING = ("license", "licensed", "licence", "licenced", "copyright", "permission", "redistribution", "cc0")
-FAMILIES = tuple(sorted(NOTICES))  # class 0 is no licence, class i the i-th family
+FAMILIES = tuple(sorted(NOTICES))  # class 0 is no licence, class i the i-th family, the last class any other licence
 PIECE_WORDS = 16  # the numbers of words below are multiples of it
 WINDOW_WORDS, STEP_WORDS = 48, 32
 MARGIN_WORDS = 32  # on both sides of a window, no fewer than a template has: notices that it cuts are compared whole
 NGRAM_FEATURES = 1 << 13
 OTHER_ROWS = 4000  # paragraphs of the corpus that the model learns as no licence, about
-LEAST_PROBABILITY = 0.5
+LEAST_PROBABILITY = 0.5  # of a notice that no template confirms
+POSSIBLE = 0.05  # probability from which templates are asked: amid other words a notice is less sure
 LEAST_SIMILARITY = 0.6
 
 
@@ -129,9 +178,34 @@ def _ngram_features() -> PipelineModel:
     ])
 
 
+def _short_forms(family: str) -> list[str]:
+    return [form.format(name) for name in SHORT_NAMES[family] for form in SHORT_FORMS]
+
+
+def _labelled(spark: SparkSession, rows: list[tuple[int, str]]) -> DataFrame:
+    return spark.createDataFrame([(float(label), text) for label, text in rows], "label double, notice string").select(
+        "label", words_of(F.col("notice")).alias("notice"))
+
+
 def _notices(spark: SparkSession) -> DataFrame:
-    rows = [(float(FAMILIES.index(f) + 1), text) for f, texts in NOTICES.items() for text in texts]
-    return spark.createDataFrame(rows, "label double, notice string").select("label", words_of(F.col("notice")).alias("notice"))
+    """All notices to learn from: those of the families, their short forms and those of other licences."""
+    rows = [(i, text) for i, f in enumerate(FAMILIES, 1) for text in [*NOTICES[f], *_short_forms(f)]]
+    return _labelled(spark, rows + [(len(FAMILIES) + 1, text) for text in OTHER_NOTICES])
+
+
+def _templates(spark: SparkSession) -> DataFrame:
+    """One row with all ``templates``: word pairs of a notice, and how many of them make a whole one.
+
+    A family's short forms are one template, of which a single pair is enough.
+    """
+    whole = _labelled(spark, [(i, text) for i, f in enumerate(FAMILIES, 1) for text in NOTICES[f]]).select(
+        "label", _pairs(F.col("notice")).alias("pairs")).withColumn("enough", F.size("pairs"))
+    short = spark.createDataFrame([(float(i), _short_forms(f), 1) for i, f in enumerate(FAMILIES, 1)], "label double, pairs array<string>, enough int")
+    of_family = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("label").cast("int"))
+    return whole.union(short).select(F.struct(
+        F.col("label").cast("int").alias("label"), of_family(FAMILIES).alias("license"),
+        of_family([rf"\b(?<![-.])({NAMES[f]})(?![-.\w])" for f in FAMILIES]).alias("name"), "pairs", "enough",
+    ).alias("template")).agg(F.collect_list("template").alias("templates"))
 
 
 def _odds(probability: Column) -> Column:
@@ -153,12 +227,13 @@ def train(documents: DataFrame) -> LicenseModel:
     drawn = F.pmod(F.xxhash64("words"), F.lit(1 << 30)) < int(min(1.0, OTHER_ROWS / max(windows, 1)) * (1 << 30))
     other = word_windows(documents).filter(drawn & ~F.arrays_overlap("words", F.array(*map(F.lit, TELLING)))).select("words").cache()
     around = other.select("words", F.pmod(F.xxhash64("words"), F.lit(40)).alias("nth")).groupBy("nth").agg(F.min("words").alias("near"))
-    alone = notices.select("label", F.col("notice").alias("words"))
+    alone = notices.union(_labelled(spark, [(0, text) for text in NO_NOTICES])).select("label", F.col("notice").alias("words"))
     cut = notices.select("label", F.explode(F.array(
         F.slice("notice", 1, 12), F.expr("slice(notice, greatest(size(notice) - 11, 1), 12)"))).alias("words"))
     amid = notices.crossJoin(F.broadcast(around)).select("label", F.concat(  # at most 40 surroundings for each notice
         F.slice("near", 1, F.pmod(F.xxhash64("near"), F.lit(20)).cast("int")), "notice", F.slice("near", 21, 12)).alias("words"))
     examples = (alone.union(cut).union(amid).union(other.select(F.lit(0.0).alias("label"), "words"))
+                .union(other.select(F.lit(0.0).alias("label"), F.slice("words", 1, 1 + F.pmod(F.xxhash64("words"), F.lit(15)).cast("int"))))  # short ones too
                 .withColumn("half", F.pmod(F.xxhash64("words", F.lit(7)), F.lit(2))))
     features = _ngram_features()
     flagged = features.transform(examples.union(alone.withColumn("half", F.lit(0))).union(
@@ -189,21 +264,22 @@ def scan(documents: DataFrame, model: LicenseModel) -> DataFrame:
     scored = model.families.transform(model.features.transform(word_windows(documents)))
     slope, offset = float(model.calibration.coefficients[0]), float(model.calibration.intercept)
     found = scored.select(
-        "doc_id", "paragraph", "words", "around", (1 / (1 + F.exp(-(_odds(F.col("probability")) * slope + offset)))).alias("probability"),
-    ).filter((F.col("probability") >= LEAST_PROBABILITY) & (F.size("words") > 1))
-    of_family = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("label").cast("int"))
-    templates = _notices(documents.sparkSession).select(F.struct(
-        of_family(FAMILIES).alias("license"), of_family([rf"\b(?<![-.])({NAMES[f]})(?![-.\w])" for f in FAMILIES]).alias("name"),
-        _pairs(F.col("notice")).alias("pairs")).alias("template")).agg(F.collect_list("template").alias("templates"))
+        "doc_id", "paragraph", "around", vector_to_array("probability").alias("classes"),
+        (1 / (1 + F.exp(-(_odds(F.col("probability")) * slope + offset)))).alias("probability"),
+    ).filter(F.col("probability") >= POSSIBLE)
     compared = (found.withColumn("near", words_of(F.col("around"))).withColumn("pairs", _pairs(F.col("near"))).withColumn("said", F.concat_ws(" ", "near"))
-                .crossJoin(F.broadcast(templates))  # one row
-                .withColumn("matches", F.transform("templates", lambda t: F.struct(
-                    t["license"].alias("license"),
-                    (F.size(F.array_intersect(F.col("pairs"), t["pairs"])) / F.size(t["pairs"])).alias("similarity"),
-                    F.rlike(F.col("said"), t["name"]).alias("named")))))
+                .crossJoin(F.broadcast(_templates(documents.sparkSession)))  # one row
+                # Each family is weighed against no licence alone, so one window can hold several.
+                .withColumn("matches", F.transform(
+                    F.filter("templates", lambda t: F.get("classes", t["label"]) > POSSIBLE * F.get("classes", F.lit(0))), lambda t: F.struct(
+                        t["license"].alias("license"),
+                        F.least(F.size(F.array_intersect(F.col("pairs"), t["pairs"])) / t["enough"], F.lit(1.0)).alias("similarity"),
+                        F.rlike(F.col("said"), t["name"]).alias("named")))))
     confirmed = compared.withColumn("confirmed", F.filter("matches", lambda m: (m["similarity"] >= LEAST_SIMILARITY) & m["named"]))
-    unknown = F.when(F.arrays_overlap("words", F.array(*map(F.lit, TELLING))), F.array(F.struct(
-        F.lit(UNKNOWN).alias("license"), F.array_max(F.transform("matches", lambda m: m["similarity"])).alias("similarity"), F.lit(False).alias("named"))))
+    other = F.get("classes", F.lit(len(FAMILIES) + 1)) > F.get("classes", F.lit(0))
+    unknown = F.when(other & (F.col("probability") >= LEAST_PROBABILITY), F.array(F.struct(
+        F.lit(UNKNOWN).alias("license"), F.coalesce(F.array_max(F.transform("matches", lambda m: m["similarity"])), F.lit(0.0)).alias("similarity"),
+        F.lit(False).alias("named"))))
     return (confirmed.select("doc_id", "paragraph", "probability", F.explode(
                 F.when(F.size("confirmed") > 0, F.col("confirmed")).otherwise(unknown)).alias("match"))
             .groupBy("doc_id", "paragraph", F.col("match.license").alias("license"))

@@ -229,6 +229,19 @@ def test_licences_are_found(spark):
                    (107, 0, "unknown"), (108, 0, "unknown"), (109, 0, "lgpl")}
 
 
+def test_short_notices_and_plain_talk_of_licences(spark):
+    notices = [("Distributed under the MIT License", "mit"), ("See the GNU General Public License", "gpl"), ("SPDX-License-Identifier: MIT", "mit"),
+               ("SPDX-License-Identifier: Apache-2.0", "apache"), ("License: MIT", "mit"), ("Code is MIT licensed", "mit"),
+               ("licensed under CC-BY-4.0", "cc-by"), ("Use of this source code is governed by a BSD-style license", "bsd"),
+               ("This project is licensed under the Eclipse Public License v2.0", "unknown"), ("ISC License", "unknown")]
+    plain = ["My driving licence expired in May.", "A driving license must be shown to the police on request.", "Ich komme mit dem Zug.",
+             "The teacher refused permission.", "He drove to MIT."]
+    noise = [f"word{i} and other things of no note, mit Wort{i}" for i in range(60)]
+    table = spark.createDataFrame(list(enumerate([*(n for n, _ in notices), *plain, *noise])), "doc_id bigint, text string")
+    got = {(r.doc_id, r.license) for r in licenses.scan(table, licenses.train(table)).collect()}
+    assert got == {(i, family) for i, (_, family) in enumerate(notices)}
+
+
 def test_chats_read_back(spark):
     odd = "\\<turn </turn>\n|>|> \\\\</turn>"
     rows = [(1, 0, "user", odd), (1, 1, "assistant", odd), (2, 0, "assistant", None), (2, 1, None, "x"), (3, 0, "sys|>tem", "")]
