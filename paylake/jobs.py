@@ -8,6 +8,7 @@ bronze and silver layers) write under a fresh folder inside the session's
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.functions.rules import DEFAULT_AS_OF
 from paylake.functions.schemas import CUSTOMER_COLUMNS
 from paylake.operators import customers as customer_tables
-from paylake.operators import cashflow, churn, duplicates, enrich, grace, history, lateness, metrics, profiles, quality, reports, skew
+from paylake.operators import cashflow, churn, duplicates, enrich, grace, history, lateness, metrics, profiles, quality, reports, risk, skew
 from paylake.plans import batch
 from paylake.session import ensure_checkpoint_dir, new_work_dir
 from paylake.sources import events as ev
@@ -26,6 +27,7 @@ from paylake.sources.tables import load_table
 
 
 CUSTOMER_BUCKETS = 16
+RISK_CUT_OFF = dt.datetime(2025, 7, 1)
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,6 +299,16 @@ def customer_retention(spark, data_dir):
     return history.customer_retention(_payments(spark, data_dir))
 
 
+def late_payment_risk(spark, data_dir, cut_off=RISK_CUT_OFF):
+    """Learns from payments made before ``cut_off`` how likely each later one is to be late; logs the model's error."""
+    out, payments = new_work_dir(spark, "late-risk"), _payments(spark, data_dir)
+    risk.learn_late_risk(payments, cut_off, out)
+    risk.late_payment_risk(spark, payments, cut_off, out).write.parquet(os.path.join(out, "risks"))
+    risks = spark.read.parquet(os.path.join(out, "risks"))
+    logging.getLogger(__name__).info("late payment risk: %s", risk.risk_error(risks).first())
+    return risks
+
+
 def restate_cashflow(spark, data_dir):
     """Days whose published cash flow changes once the payment topic is merged into the payment table."""
     out = new_work_dir(spark, "restated")
