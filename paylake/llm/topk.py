@@ -112,7 +112,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                             pa.array(scores[np.repeat(np.arange(len(n)), n), found].astype(np.int64))],
                             ["query_id", "vec_id", "score"])
 
-    found = asking.join(held, "block").select("block_rows", "asked_rows").mapInArrow(
+    # The queries are repeated for each block, which the planner's estimate leaves out: it would send them all through the driver.
+    found = asking.join(held.hint("merge"), "block").select("block_rows", "asked_rows").mapInArrow(
         search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

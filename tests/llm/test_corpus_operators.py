@@ -100,6 +100,12 @@ def test_top_k_with_repeated_queries_and_large_values(spark):
     assert got[4].score == 2**63 - 1 and got[-1].score == -(2**63)
 
 
+def test_top_k_never_gathers_repeated_queries(spark):
+    vectors = spark.range(200).selectExpr("id AS vec_id", "array(id % 7, id % 5) AS v")
+    found = topk.top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+    assert found.count() == 20 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mix_meets_targets(spark, documents):
     rows = mixing.mix_sources(mixing.document_sizes(documents)).collect()
     sizes, sources = ({r.doc_id: f(r) for r in documents.collect()} for f in (lambda r: len(WORD.findall(r.text or "")), lambda r: r.source))
