@@ -30,8 +30,9 @@ SHINGLE_WORDS = 5
 BITS = 48  # of a shingle's hash
 EARLY = int(0.4 * 2**BITS)  # shingles below come first in the order
 FREQUENT = 50  # documents from which an early shingle comes after the other early ones
-SAMPLE_DOCS = 2000  # documents in which very common shingles are looked for, about
-COMMON_SHARE = 0.01  # of the sample: very common shingles come last; 100 times a text's size at most
+COMMON_SHARE = 0.01  # of all documents: very common shingles come last; 100 times a text's size at most
+LEAST_COMMON = 20  # documents that have a very common shingle
+BUCKETS = 1 << 18  # in which very common shingles are looked for
 ALIKE = 500  # members with one shingle that their leader lacks, from which they get a leader of their own
 SALTS = 64
 PIECE = 1 << 18  # bytes of text hashed at a time
@@ -112,17 +113,36 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _common_shingles(documents: DataFrame) -> np.ndarray:
-    """Shingles that stand in COMMON_SHARE of a bounded sample of documents; only the order uses them."""
-    share = min(1.0, SAMPLE_DOCS / max(documents.count(), 1))
+    """Shingles that stand in COMMON_SHARE of all documents, and in LEAST_COMMON or more.
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The texts are read twice. First each task counts its shingles by buckets. A shingle with such a
+    share of all documents has it in some task too, so it is in a bucket that is as full there. Then
+    the shingles of these buckets are counted one by one.
+    """
+    n = documents.count()
+    least = max(COMMON_SHARE * n, LEAST_COMMON)
+
+    def full_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met, read = np.zeros(BUCKETS, np.int64), 0
+        for part in slices(batches):
+            found = np.concatenate(shingle_sets(part["text"].to_pylist()))
+            met += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+            read += part.num_rows
+        yield pa.record_batch([pa.array(np.flatnonzero((met > 0) & (met * n >= least * read)))], ["bucket"])
+
+    full = np.zeros(BUCKETS, bool)
+    full[[r[0] for r in documents.select("text").mapInArrow(full_buckets, "bucket bigint").distinct().collect()]] = True
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = np.concatenate(shingle_sets(part["text"].to_pylist()))
-            yield pa.record_batch([pa.array(found.astype(np.int64))], ["shingle"])
+            found, met = np.unique(found[full[(found % np.uint64(BUCKETS)).astype(np.int64)]], return_counts=True)
+            yield pa.record_batch([pa.array(found.astype(np.int64)), pa.array(met)], ["shingle", "met"])
 
-    drawn = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = (drawn.select("text").mapInArrow(shingles, "shingle bigint").groupBy("shingle").count()
-            .filter(F.col("count") >= max(COMMON_SHARE * SAMPLE_DOCS, 2)).select("shingle").collect())
+    if not full.any():
+        return np.zeros(0, np.uint64)
+    rows = (documents.select("text").mapInArrow(counted, "shingle bigint, met bigint").groupBy("shingle").agg(F.sum("met").alias("met"))
+            .filter(F.col("met") >= least).select("shingle").collect())
     return np.array(sorted(r[0] for r in rows), np.uint64)
 
 

@@ -143,6 +143,15 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert jaccard.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    often = {"a b c d e": 60, "f g h i j": 59, "k l m n o": 61}  # one in a hundred of 6000 is 60
+    texts = [text for text, n in often.items() for _ in range(n)]
+    texts += [f"only {i}" for i in range(6000 - len(texts))]
+    random.Random(3).shuffle(texts)
+    got = jaccard._common_shingles(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert got.tolist() == sorted(int(jaccard.shingle_sets([t])[0][0]) for t, n in often.items() if n >= 60)
+
+
 def test_near_duplicates_through_a_middle_text(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "EARLY", 0)
     rows = []  # of each length a text with another end, the text itself, and it with another start
