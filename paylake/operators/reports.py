@@ -191,27 +191,35 @@ REPORT_ITEMS = {"monthly_revenue": "month", "top_customers": "name", "churn_watc
                 "customer_delay_report": "name", "late_after_grace": "payment_id", "most_delayed_payments": "payment_id"}
 
 
-def _report_values(tables: dict[str, DataFrame], version: str) -> DataFrame:
-    """Every number in the seven reports, with customers under their ids instead of names."""
+def _report_numbers(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The numbers of each of the seven reports beside their ``_item``, with customers under their ids instead of names."""
     ids = tables["customers"].select("customer_id", F.col("customer_id").alias("name"))
-    parts = []
+    out = {}
     for report, df in report_suite({**tables, "customers": ids}).items():
-        numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+        numbers = [F.col(f.name).cast("double").alias(f.name) for f in df.schema.fields if isinstance(f.dataType, NumericType)]
         item = F.col(REPORT_ITEMS[report]) if report in REPORT_ITEMS else F.lit(None).cast("string")
-        pairs = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]
-        parts.append(df.select(F.lit(report).alias("report"), item.alias("item"), F.inline(F.array(*pairs))))
-    return reduce(DataFrame.unionByName, parts).withColumn("version", F.lit(version))
+        out[report] = df.select(item.alias("_item"), *numbers)
+    return out
 
 
 def compare_reports(as_exported: dict[str, DataFrame], latest_version: dict[str, DataFrame]) -> DataFrame:
     """The seven reports over two bundles of elapsed tables side by side, one row per number.
 
     A value is NULL where that bundle's report lacks the item. A payment listed twice
-    shows its largest values.
+    shows its largest values. The bundles meet with one row per item, which is split into
+    its numbers afterwards, so that a task holds each customer once.
     """
-    values = _report_values(as_exported, "as_exported").unionByName(_report_values(latest_version, "latest_version"))
-    return values.groupBy("report", "item", "measure").agg(
-        *[F.max(F.when(F.col("version") == v, F.col("value"))).alias(v) for v in ("as_exported", "latest_version")])
+    bundles = {"as_exported": _report_numbers(as_exported), "latest_version": _report_numbers(latest_version)}
+    parts = []
+    for report, first in bundles["as_exported"].items():
+        measures = first.columns[1:]
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+            numbers[report].select("_item", *[F.col(m).alias(f"{version}.{m}") for m in measures])
+            for version, numbers in bundles.items()])
+        largest = rows.groupBy("_item").agg(*[F.max(f"`{c}`").alias(c) for c in rows.columns[1:]])
+        pairs = [F.struct(F.lit(m).alias("measure"), *[F.col(f"`{v}.{m}`").alias(v) for v in bundles]) for m in measures]
+        parts.append(largest.select(F.lit(report).alias("report"), F.col("_item").alias("item"), F.inline(F.array(*pairs))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Overdue buckets of the receivables aging report: (label, first day, last day or None).

@@ -84,6 +84,12 @@ def test_reports_of_latest_versions_ignore_repeats(spark, small_dir):
     assert {r["item"]: r.as_exported for r in rows if r.report == "monthly_revenue"} == revenue
 
 
+def test_compared_reports_are_split_into_numbers_last(spark, small_dir):
+    plan = jobs.deduplicated_reports(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("measure#" in line for line in grouped)
+
+
 def test_missing_payment_file_is_empty(spark, small_dir):
     root = tempfile.mkdtemp(prefix="paylake-files-")
     payments = load_payments(spark, f"{small_dir}/payments.parquet")
