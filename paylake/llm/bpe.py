@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import heapq
+import itertools
 import json
 import os
 import re
@@ -25,6 +26,7 @@ from paylake.llm.tokens import ChunkCache, slices
 
 CACHED_CHUNKS = 200_000  # some 30 MB in each Python worker
 NEVER = np.int64(2**62)
+SHORT = 40  # letters of a word that is merged together with others
 WORD_END = "\n"  # stands for the word-end suffix; byte-level text never holds a line break
 # Characters on which Python and the tokenizer agree about case, letters and composition.
 PLAIN = re.compile(r"[!-~¡-ĮıĲ-ž]*")
@@ -69,7 +71,7 @@ class SpeculativeBpe:
         right = np.array([self._ids[own(b)] for _, b in merges], np.int64)
         made = np.array([self._ids[own(a + b)] for a, b in merges], np.int64)
         rank = np.arange(len(merges), dtype=np.int64)
-        self._made = made.tolist()
+        self._made = made
         self._merge = dict(zip((left * self._size + right).tolist(), range(len(merges))))  # ranks of pairs
         order = np.argsort(left * self._size + right)
         self._pairs, self._pair_rank = (left * self._size + right)[order], rank[order]
@@ -141,7 +143,7 @@ class SpeculativeBpe:
             j = after[i]
             if ids[i] != a or j < 0 or ids[j] != b:
                 continue
-            ids[i], ids[j], after[i] = self._made[rank], -2, after[j]
+            ids[i], ids[j], after[i] = int(self._made[rank]), -2, after[j]
             if after[j] >= 0:
                 before[after[j]] = i
             for k, right in ((before[i], i), (i, after[i])):
@@ -149,6 +151,39 @@ class SpeculativeBpe:
                     heapq.heappush(heap, (m, k, ids[k], ids[right]))
         return [i for i in ids if i >= 0]
 
+    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Ranks of the merges of tokens a and b; NEVER where there is none."""
+        key = a * self._size + b
+        at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
+        return np.where((self._pairs[at] == key) & (b >= 0), self._pair_rank[at], NEVER)
+
+    def _merge_short(self, words: list[str]) -> list[list[int]]:
+        """As ``_merge_word``, with the next merge of every word in one go."""
+        sizes = np.array([len(w) - 1 for w in words])
+        ids = np.full((len(words), sizes.max(initial=0) + 1), -1)
+        letter = self._ids.get
+        ids[np.arange(ids.shape[1]) < sizes[:, None]] = np.fromiter(
+            (letter(u, -1) for w in words for u in (*w[:-2], w[-2:])), np.int64, int(sizes.sum()))
+        rank, out, open_ = self._ranks(ids[:, :-1], ids[:, 1:]), np.full(ids.shape, -1), np.arange(len(words))
+        while True:
+            at = rank.argmin(axis=1)
+            least = rank[np.arange(len(at)), at]
+            ready = least == NEVER
+            out[open_[ready], : ids.shape[1]] = ids[ready]
+            if ready.all():
+                break
+            ids, rank, open_, at, least = (x[~ready] for x in (ids, rank, open_, at, least))
+            row, behind = np.arange(len(at)), np.arange(ids.shape[1] - 1) > at[:, None]
+            ids = np.where(behind, ids[:, 1:], ids[:, :-1])  # each word has one token less now
+            rank = np.where(behind[:, :-1], rank[:, 1:], rank[:, :-1])
+            ids[row, at] = self._made[least]
+            rank[row, at] = self._ranks(ids[row, at], ids[row, at + 1])
+            row, at = row[at > 0], at[at > 0]
+            rank[row, at - 1] = self._ranks(ids[row, at - 1], ids[row, at])
+        left = out >= 0
+        flat, ends = out[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+        return [flat[i:j] for i, j in zip([0, *ends], ends)]
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of byte-level words, each closed by ``WORD_END``."""
         proposed = [self._propose(w) for w in words]
@@ -160,8 +195,13 @@ class SpeculativeBpe:
         inside = inside[~bad[word[inside]]]
         pairs, back = np.unique(flat[inside] * self._size + flat[inside + 1], return_inverse=True)
         bad[word[inside[~self._stay_apart(pairs // self._size, pairs % self._size)[back]]]] = True
-        for i in np.flatnonzero(bad).tolist():
-            proposed[i] = self._merge_word(words[i])
+        failed = np.flatnonzero(bad).tolist()
+        short = [i for i in failed if len(words[i]) <= SHORT]
+        for i, ids in zip(short, self._merge_short([words[i] for i in short]) if short else []):
+            proposed[i] = ids
+        for i in failed:
+            if len(words[i]) > SHORT:
+                proposed[i] = self._merge_word(words[i])
         return proposed
 
     def _words(self, text: str) -> list[str]:
@@ -178,10 +218,14 @@ class SpeculativeBpe:
         rows = []
         for chunk in chunks:
             parts = self._cut(chunk) if "<" in chunk else [chunk]
-            rows.append([x for part in parts for x in ([self._added[part]] if part in self._added else self._words(part))])
-        words = list({w for row in rows for w in row if isinstance(w, str)})
-        ids = dict(zip(words, self.encode_words(words))) if words else {}
-        return [np.array([i for w in row for i in (ids[w] if isinstance(w, str) else [w])], "<u4").tobytes() for row in rows]
+            rows.append([x for part in parts for x in ([part] if part in self._added else self._words(part))])
+        words = list({w for row in rows for w in row if w[-1] == WORD_END})
+        encoded = self.encode_words(words) if words else []
+        packed = np.fromiter(itertools.chain.from_iterable(encoded), "<u4").tobytes()
+        ends = [4 * n for n in itertools.accumulate(map(len, encoded))]
+        ids = {s: np.array([i], "<u4").tobytes() for s, i in self._added.items()}
+        ids.update(zip(words, [packed[i:j] for i, j in zip([0, *ends], ends)]))
+        return [b"".join([ids[w] for w in row]) for row in rows]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(x, "<u4") for x in self._cache.encode(texts)]

@@ -71,6 +71,12 @@ def test_bpe_equals_library(documents, library):
         assert np.frombuffer(rows[r.doc_id].ids, "<u4").tolist() == library(r.text)
 
 
+def test_words_merged_together_equal_words_merged_alone():
+    draw, encoder = random.Random(7), bpe.SpeculativeBpe(tokenizer_json())
+    words = ["".join(draw.choice("aeinorstthé") for _ in range(draw.randint(1, 39))) + bpe.WORD_END for _ in range(3000)]
+    assert encoder._merge_short(words) == [encoder._merge_word(w) for w in words]
+
+
 def test_token_counts_across_blocks(spark, documents, library):
     path = new_work_dir(spark, "flat")
     token_counts.write_token_files(documents, path, tokenizer_json())
